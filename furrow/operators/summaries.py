@@ -191,7 +191,7 @@ def top_states(state_totals: DataFrame, k: int = 15) -> DataFrame:
 
 def payee_order(amount_shares: DataFrame) -> DataFrame:
     """Payee types by their dollars over all years, largest first, with a rank column."""
-    overall = amount_shares.groupBy("payee_type").agg(F.sum("total_amount").alias("overall_amount"))
+    overall = amount_shares.groupBy("payee_type").agg(money_sum("total_amount").cast("double").alias("overall_amount"))
     w = Window.orderBy(F.col("overall_amount").desc(), F.col("payee_type"))
     return overall.withColumn("type_rank", F.row_number().over(w))
 
@@ -220,13 +220,16 @@ def reconcile_totals(source: DataFrame, summaries: dict[str, DataFrame], rel_tol
         summaries["metadata"].agg(F.max("tract_row_total").cast("double").alias("tract_expected")),
     ]
     row = one_row(*parts)
+    def check(name: str, expected: str, actual: str, is_amount: bool) -> Column:
+        return F.struct(F.lit(name).alias("check"), F.col(expected).alias("expected"),
+                        F.col(actual).alias("actual"), F.lit(is_amount).alias("is_amount"))
+
     checks = F.array(
-        F.struct(F.lit("program_counts").alias("check"), F.col("rows").alias("expected"),
-                 F.col("program_counts").alias("actual"), F.lit(False).alias("is_amount")),
-        F.struct(F.lit("payee_counts"), F.col("rows"), F.col("payee_counts"), F.lit(False)),
-        F.struct(F.lit("program_amounts"), F.col("amount"), F.col("program_amounts"), F.lit(True)),
-        F.struct(F.lit("payee_amounts"), F.col("amount"), F.col("payee_amounts"), F.lit(True)),
-        F.struct(F.lit("tract_rows"), F.col("tract_expected"), F.col("tract_rows"), F.lit(False)),
+        check("program_counts", "rows", "program_counts", False),
+        check("payee_counts", "rows", "payee_counts", False),
+        check("program_amounts", "amount", "program_amounts", True),
+        check("payee_amounts", "amount", "payee_amounts", True),
+        check("tract_rows", "tract_expected", "tract_rows", False),
     )
     rows = row.select(F.inline(checks))
     exp, act = F.col("expected"), F.col("actual")

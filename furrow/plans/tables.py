@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from furrow.operators.checks import DataCheckError
+from furrow.session import ensure_checkpoint_dir, make_python_importable
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -17,7 +18,13 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table; a missing table is an error that names it."""
+    """Read one input table; a missing table is an error that names it.
+
+    Also prepares the session for the jobs: Python workers can import this
+    package, and a checkpoint folder is available.
+    """
+    make_python_importable(spark)
+    ensure_checkpoint_dir(spark)
     path = table_path(tables_dir, name)
     try:
         return spark.read.parquet(path)
@@ -34,7 +41,4 @@ def scratch_dir(spark: SparkSession) -> str:
     the session (or with ``SparkContext.setCheckpointDir``) before a job that
     needs it runs.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise DataCheckError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
-    return path.rstrip("/")
+    return ensure_checkpoint_dir(spark).rstrip("/")
