@@ -19,6 +19,19 @@ MISSING_PAYEE_TYPE = "missing_payee_type"
 MISSING_STATE = "Missing"
 
 # Decimal type amounts are summed in: 38 digits, two after the point.
+# Names of the tables in a stored summary bundle.
+SUMMARY_TABLE_NAMES = (
+    "program_counts",
+    "program_amounts",
+    "payee_counts",
+    "payee_amounts",
+    "state_amounts",
+    "overall_tract_count_summary",
+    "overall_tract_amount_summary",
+    "coverage_audit",
+    "metadata",
+)
+
 MONEY_SCALE = 2
 _MONEY = f"decimal(38,{MONEY_SCALE})"
 
@@ -238,13 +251,16 @@ def reconcile_totals(source: DataFrame, summaries: dict[str, DataFrame], rel_tol
     return rows.select("check", "expected", "actual", F.coalesce(ok, F.lit(False)).alias("ok"))
 
 
-def summary_tables(df: DataFrame) -> dict[str, DataFrame]:
+def summary_tables(df: DataFrame | None, cube: DataFrame | None = None,
+                   tracts: DataFrame | None = None) -> dict[str, DataFrame]:
     """The nine named summary tables, derived from one shared aggregate where possible.
 
     ``df`` holds classified, enriched payments after :func:`analysis_fields`.
+    ``cube`` and ``tracts`` may be given already computed (for example stored
+    once and read back) so that the nine tables do not each rescan ``df``.
     """
-    cube = summary_cube(df)
-    tracts = tract_measures(df)
+    cube = cube if cube is not None else summary_cube(df)
+    tracts = tracts if tracts is not None else tract_measures(df)
     tables = {
         "program_counts": share_within(cube, "accounting_program_description", "count", pre_aggregated=True),
         "program_amounts": share_within(cube, "accounting_program_description", "amount", pre_aggregated=True),
