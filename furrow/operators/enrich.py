@@ -142,8 +142,10 @@ def lookup_cache(
 
     Keeps rows whose status is in ``keep_statuses`` (drop ``no_match`` to
     retry those addresses) and, per key, the row with the latest
-    ``cached_at``. A table without the lookup columns, or ``refresh=True``,
-    gives an empty cache.
+    ``cached_at``. When two differing rows share the latest time, the one
+    with the greatest payload wins, so filled fields beat nulls and the
+    choice never depends on partitioning. A table without the lookup
+    columns, or ``refresh=True``, gives an empty cache.
     """
     if refresh or any(c not in previous.columns for c in LOOKUP_COLUMNS):
         return previous.sparkSession.createDataFrame([], _lookup_schema())
