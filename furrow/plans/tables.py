@@ -17,9 +17,17 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str, min_partitions: int | None = None) -> DataFrame:
     """Read one input table; a missing table is an error that names it.
 
+    A Parquet file is split by row groups only, so a table stored as one
+    large row group scans in a single task, and every per-row expression
+    after the scan (cleaning, parsing, rule matching) would run in that one
+    task. When the scan has fewer partitions than ``min_partitions`` (the
+    cluster's default parallelism unless given), the rows are spread
+    round-robin over that many partitions. A table stored as many files or
+    row groups scans in parallel already and is returned as read.
+
     Also prepares the session for the jobs: Python workers can import this
     package, and a checkpoint folder is available.
     """
@@ -27,11 +35,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     path = table_path(tables_dir, name)
     try:
-        return spark.read.parquet(path)
+        df = spark.read.parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             raise DataCheckError(f"input table {name!r} not found at {path}") from exc
         raise
+    wanted = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < wanted:
+        df = df.repartition(wanted)
+    return df
 
 
 def scratch_dir(spark: SparkSession) -> str:
