@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from furrow.operators import audits, classify, enrich, summaries
 from furrow.plans import payments
-from furrow.plans import summaries as summary_plans
 from furrow.plans.tables import read_table, scratch_dir
 from furrow.sources import storage
 
@@ -99,15 +98,20 @@ AUDIT_NULL_TOKENS = {
 def export_audits(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the bounded audit tables as single CSV files with a header.
 
-    The payee audit writes nulls as empty fields, the others as ``NA``.
-    Returns one row per file: name, path and data rows read back from the CSV.
+    The categorized payments are computed once and stored; all four audits
+    derive from that stored table, so the cleaning, lookup join and rules
+    run once for the whole export. The payee audit writes nulls as empty
+    fields, the others as ``NA``. Returns one row per file: name, path and
+    data rows read back from the CSV.
     """
     folder = _folder(spark, out_dir, "audits")
+    categorized = storage.store_stage(payments.categorized_payments(spark, tables_dir), f"{folder}/_work/categorized")
+    source = summaries.analysis_fields(categorized)
     tables = {
-        "geocode_audit": payments.geocode_audit(spark, tables_dir),
-        "payee_audit": summary_plans.payee_audit(spark, tables_dir),
-        "coverage_audit": summary_plans.coverage_audit(spark, tables_dir),
-        "reconcile_totals": summary_plans.reconcile_totals(spark, tables_dir),
+        "geocode_audit": enrich.geocode_audit(categorized, payments.lookup_table(spark, tables_dir)),
+        "payee_audit": audits.payee_audit(categorized),
+        "coverage_audit": summaries.coverage_audit(source),
+        "reconcile_totals": summaries.reconcile_totals(source, summaries.summary_tables(source)),
     }
     paths = {name: storage.audit_csv(df, f"{folder}/{name}.csv", AUDIT_NULL_TOKENS[name])
              for name, df in tables.items()}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.operators import audits, classify, summaries
+from furrow.plans.tables import scratch_dir
 from furrow.plans.payments import _flagged, FLAG_OUTPUT, categorized_payments, classified_payments, enriched_payments
 
 
@@ -65,7 +66,14 @@ def descriptive_summary_tables(spark: SparkSession, tables_dir: str) -> dict[str
 
 
 def reconcile_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    source = summary_input(spark, tables_dir)
+    """Check the summaries against the source rows they came from.
+
+    The categorized payments feed the source totals and both shared
+    aggregates, so they are checkpointed (written once to the shared
+    checkpoint folder) instead of being recomputed for each.
+    """
+    scratch_dir(spark)
+    source = summary_input(spark, tables_dir).checkpoint(eager=True)
     return summaries.reconcile_totals(source, summaries.summary_tables(source))
 
 

@@ -24,9 +24,11 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, min_partitions:
     large row group scans in a single task, and every per-row expression
     after the scan (cleaning, parsing, rule matching) would run in that one
     task. When the scan has fewer partitions than ``min_partitions`` (the
-    cluster's default parallelism unless given), the rows are spread
-    round-robin over that many partitions. A table stored as many files or
-    row groups scans in parallel already and is returned as read.
+    cluster's default parallelism unless given), the rows are spread over
+    that many partitions by a hash of the table's first column (the row id
+    or key of every input table), which needs no sort, unlike a round-robin
+    spread. A table stored as many files or row groups scans in parallel
+    already and is returned as read.
 
     Also prepares the session for the jobs: Python workers can import this
     package, and a checkpoint folder is available.
@@ -42,7 +44,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, min_partitions:
         raise
     wanted = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < wanted:
-        df = df.repartition(wanted)
+        df = df.repartition(wanted, df.columns[0])
     return df
 
 
