@@ -44,19 +44,24 @@ ADDRESS_COLUMNS = [
 ]
 
 
-def snake_case_columns(df: DataFrame) -> DataFrame:
-    """Rename headers such as ``State FSA Code`` to ``state_fsa_code``.
+def snake_case(names: list[str]) -> list[str]:
+    """Headers as snake_case names: ``State FSA Code`` becomes ``state_fsa_code``.
 
     Runs of non-alphanumeric characters become one underscore; a name that
     repeats gets ``_2``, ``_3`` and so on.
     """
     seen: dict[str, int] = {}
-    names = []
-    for name in df.columns:
-        base = re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_") or "x"
+    out = []
+    for name in names:
+        base = re.sub(r"[^0-9a-z]+", "_", (name or "").strip().lower()).strip("_") or "x"
         seen[base] = seen.get(base, 0) + 1
-        names.append(base if seen[base] == 1 else f"{base}_{seen[base]}")
-    return df.toDF(*names)
+        out.append(base if seen[base] == 1 else f"{base}_{seen[base]}")
+    return out
+
+
+def snake_case_columns(df: DataFrame) -> DataFrame:
+    """Rename every column of ``df`` with :func:`snake_case`."""
+    return df.toDF(*snake_case(df.columns))
 
 
 def type_payments(raw: DataFrame) -> DataFrame:

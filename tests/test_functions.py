@@ -112,3 +112,10 @@ def test_to_flag_text_and_boolean(spark):
     assert one_col(spark, ["T", "true", "yes", "1", None], lambda c: to_flag(c, text=True)) == [
         True, True, False, False, False]
     assert one_col(spark, [True, False, None], to_flag, "boolean") == [True, False, False]
+
+
+def test_snake_case_headers_and_repeats():
+    from furrow.operators.ingest import snake_case
+
+    assert snake_case(["State FSA Code", "Zip  Code", "zip_code", "", "Payee-Name"]) == [
+        "state_fsa_code", "zip_code", "zip_code_2", "x", "payee_name"]
