@@ -76,13 +76,14 @@ def guarded_classification_outputs(spark: SparkSession, tables_dir: str, out_dir
     written. Returns the manifest of the written tables.
     """
     folder = _folder(spark, out_dir, "classification")
-    classified = payments.classified_payments(spark, tables_dir)
-    outputs = {
-        "classified_payments": classified,
-        "payee_audit": audits.payee_audit(classified),
-    }
-    paths = storage.bundle_paths(folder, outputs)
-    storage.guarded_write({paths[n]: df for n, df in outputs.items()}, overwrite=overwrite)
+    paths = storage.bundle_paths(folder, ["classified_payments", "payee_audit"])
+    # Check every target before writing any; then the audit is built from
+    # the stored labels, so the payments are classified once.
+    storage.guarded_write({}, overwrite=overwrite, check_paths=list(paths.values()), spark=spark)
+    mode = "overwrite" if overwrite else "errorifexists"
+    payments.classified_payments(spark, tables_dir).write.mode(mode).parquet(paths["classified_payments"])
+    stored = spark.read.parquet(paths["classified_payments"])
+    audits.payee_audit(stored).write.mode(mode).parquet(paths["payee_audit"])
     return storage.manifest(spark, paths)
 
 

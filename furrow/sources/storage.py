@@ -60,17 +60,25 @@ def existing_outputs(spark: SparkSession, paths: Iterable[str]) -> list[str]:
     return [p for p in paths if path_exists(spark, p)]
 
 
-def guarded_write(outputs: Mapping[str, DataFrame], overwrite: bool = False, fmt: str = "parquet") -> list[str]:
+def guarded_write(
+    outputs: Mapping[str, DataFrame],
+    overwrite: bool = False,
+    fmt: str = "parquet",
+    check_paths: Iterable[str] = (),
+    spark: SparkSession | None = None,
+) -> list[str]:
     """Write every ``path -> table`` of one stage, or none of them.
 
-    All targets are checked before anything is written: if any exists and
+    All targets, and any further ``check_paths`` the caller will write
+    itself, are checked before anything is written: if any exists and
     ``overwrite`` is off, the call fails and leaves every target as it was.
     Returns the written paths.
     """
-    if not outputs:
+    targets = [*outputs, *check_paths]
+    if not targets:
         return []
-    spark = next(iter(outputs.values())).sparkSession
-    found = existing_outputs(spark, outputs)
+    spark = spark or next(iter(outputs.values())).sparkSession
+    found = existing_outputs(spark, targets)
     if found and not overwrite:
         raise OutputExistsError(f"outputs already exist (pass overwrite=True to replace): {', '.join(found)}")
     mode = "overwrite" if overwrite else "errorifexists"

@@ -49,3 +49,24 @@ def test_audit_csv_single_file_with_null_token(spark, scratch):
         assert sorted(fh.read().splitlines()[1:]) == ["1,,a", "2,2.5,"]
     with pytest.raises(storage.OutputExistsError):
         storage.audit_csv(small(spark), path)
+
+
+def test_classification_outputs_refuse_existing_targets(spark, tables_dir, scratch):
+    from furrow.plans import outputs
+
+    first = outputs.guarded_classification_outputs(spark, tables_dir, out_dir=f"{scratch}/cls")
+    assert {r.table_name for r in first.collect()} == {"classified_payments", "payee_audit"}
+    with pytest.raises(storage.OutputExistsError):
+        outputs.guarded_classification_outputs(spark, tables_dir, out_dir=f"{scratch}/cls")
+    again = outputs.guarded_classification_outputs(spark, tables_dir, out_dir=f"{scratch}/cls", overwrite=True)
+    assert again.count() == 2
+
+
+def test_summary_bundle_stores_nine_tables(spark, tables_dir, scratch):
+    from furrow.plans import outputs
+
+    manifest = outputs.store_summary_bundle(spark, tables_dir, out_dir=f"{scratch}/bundle")
+    assert manifest.count() == 9
+    tables = outputs.load_summary_bundle(spark, f"{scratch}/bundle")
+    meta = tables["metadata"].first()
+    assert meta.source_row_total == spark.read.parquet(f"{tables_dir}/farm_payments.parquet").count()
