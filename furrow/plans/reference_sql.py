@@ -731,6 +731,39 @@ SELECT count(*) AS total_rows,
 FROM loans_enriched"""
 
 
+# Further descriptive tables ---------------------------------------------------------
+
+PAYEE_TYPE_STATE_SHARES = _SUMMARY + """,
+per_type AS (
+  SELECT payment_year, coalesce(state_abbreviation, 'Missing') AS state_abbreviation, ptype AS payee_type,
+         count(*) AS payment_count, coalesce(sum(cents), 0) AS t
+  FROM summary_input GROUP BY ALL
+)
+SELECT payment_year, state_abbreviation, payee_type, payment_count, CAST(t AS DOUBLE) AS total_amount,
+       CAST(sum(t) OVER w AS DOUBLE) AS state_total_amount,
+       CASE WHEN sum(t) OVER w <> 0 THEN CAST(t AS DOUBLE) / CAST(sum(t) OVER w AS DOUBLE) END AS amount_share
+FROM per_type WINDOW w AS (PARTITION BY payment_year, state_abbreviation)"""
+
+PROGRAM_YEAR_LAG = _with(_INGESTED) + """
+SELECT CAST(year(payment_date) AS INTEGER) AS payment_year, accounting_program_year,
+       CAST(year(payment_date) AS INTEGER) - TRY_CAST(accounting_program_year AS INTEGER) AS lag_years,
+       count(*) AS payment_count,
+       CAST(coalesce(sum(CAST(amount AS DECIMAL(38, 2))), 0) AS DOUBLE) AS total_amount
+FROM ingested GROUP BY 1, 2"""
+
+TREATED_TRACT_PAYMENTS = _with(*_ENRICH_CTES) + f""",
+panel AS (
+  SELECT {_pad("CAST(tract_fips AS VARCHAR)", 11)} AS tract, bool_or(coalesce(treated, false)) AS ever_treated
+  FROM tract_panel GROUP BY 1
+)
+SELECT CAST(year(e.payment_date) AS INTEGER) AS payment_year,
+       CASE WHEN e.census_tract IS NULL THEN 'no_tract' WHEN p.tract IS NULL THEN 'not_in_panel'
+            WHEN p.ever_treated THEN 'ever_treated' ELSE 'never_treated' END AS treatment_status,
+       count(*) AS payment_count,
+       CAST(coalesce(sum(CAST(e.amount AS DECIMAL(38, 2))), 0) AS DOUBLE) AS total_amount
+FROM enriched e LEFT JOIN panel p ON e.census_tract = p.tract GROUP BY 1, 2"""
+
+
 def all_sql() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result SQL can state."""
     names = [
@@ -744,6 +777,7 @@ def all_sql() -> dict[str, str]:
         "payee_null_check", "payee_category_counts", "payee_detail_counts", "top_payee_names_by_detail",
         "rule_overlap_counts", "payee_audit", "rule_hit_profile", "continental_tracts", "tract_layer",
         "map_coverage", "grid_bins", "coordinate_coverage", "ever_treated_tracts", "loan_address_keys",
-        "loan_geocode_enrich", "role_match_summary",
+        "loan_geocode_enrich", "role_match_summary", "payee_type_state_shares", "program_year_lag",
+        "treated_tract_payments",
     ]
     return {n: globals()[n.upper()] for n in names}
