@@ -30,10 +30,15 @@ def incremental_enrich(
     to resume a stopped run.
     """
     folder = out_dir or run_folder(scratch_dir(spark), "enrich-stream")
+    # Every micro-batch reads the starting cache and the answer source; store
+    # both once (in the shared checkpoint folder) instead of re-reducing the
+    # cache and re-parsing every reply body in each batch.
+    cache = cached_lookup(spark, tables_dir).checkpoint(eager=True)
+    answers = reply_lookup(spark, tables_dir).checkpoint(eager=True)
     query = enrich_stream.start_incremental_enrich(
         raw_stream,
-        cached_lookup(spark, tables_dir),
-        enrich_stream.answers_lookup(reply_lookup(spark, tables_dir)),
+        cache,
+        enrich_stream.answers_lookup(answers),
         folder,
         checkpoint_dir or f"{folder}/_checkpoint",
     )
