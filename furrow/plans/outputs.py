@@ -65,7 +65,8 @@ def staged_payments(spark: SparkSession, tables_dir: str, out_dir: str | None =
     enriched = storage.load_stage(spark, paths["enriched"], "enriched")
     overrides = read_table(spark, tables_dir, "payee_overrides")
     storage.store_stage(classify.classify_payees(enriched, overrides), paths["classified"])
-    return storage.load_stage(spark, paths["classified"], "classified")
+    classified = storage.load_stage(spark, paths["classified"], "classified")
+    return classified.select("source_row", *[c for c in classified.columns if c != "source_row"])
 
 
 def guarded_classification_outputs(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

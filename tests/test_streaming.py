@@ -41,3 +41,30 @@ def test_replayed_batch_repeats_nothing(spark, tables_dir, scratch):
     assert out.count() == raw.count() == out.select("source_row").distinct().count()
     lookup = enrich_stream.read_lookup(spark, f"{scratch}/out")
     assert lookup.count() == lookup.select("address_geocode_key").distinct().count()
+
+
+def test_restart_resumes_after_the_last_finished_batch(spark, tables_dir, scratch):
+    raw = read_table(spark, tables_dir, "farm_payments")
+    lo, hi = raw.agg(F.min("source_row"), F.max("source_row")).first()
+    step = (hi - lo) // 4 + 1
+
+    def add_range(i):
+        raw.filter((F.col("source_row") >= lo + i * step) & (F.col("source_row") < lo + (i + 1) * step)) \
+            .coalesce(1).write.parquet(f"{scratch}/in/range={i}")
+
+    def run():
+        stream = spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/in/*")
+        return streams.incremental_enrich(spark, tables_dir, stream, out_dir=f"{scratch}/out",
+                                          checkpoint_dir=f"{scratch}/checkpoint")
+
+    add_range(0)
+    add_range(1)
+    first = run()
+    assert first.count() == raw.filter(F.col("source_row") < lo + 2 * step).count()
+    add_range(2)
+    add_range(3)
+    second = run()
+    assert second.count() == raw.count() == second.select("source_row").distinct().count()
+    lookup = enrich_stream.read_lookup(spark, f"{scratch}/out")
+    assert lookup.select("batch_id").distinct().count() == 4
+    assert lookup.count() == lookup.select("address_geocode_key").distinct().count()
