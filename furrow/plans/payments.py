@@ -25,10 +25,12 @@ def ingested_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def cached_lookup(spark: SparkSession, tables_dir: str, refresh: bool = False) -> DataFrame:
+    """The earlier run's answers, one row per address key (latest cached row wins)."""
     return enrich.lookup_cache(read_table(spark, tables_dir, "geocode_cache"), refresh=refresh)
 
 
 def parsed_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every answer line of the usable stored lookup replies."""
     return enrich.reply_parse(read_table(spark, tables_dir, "geocoder_replies"))
 
 
@@ -59,6 +61,7 @@ def categorized_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payment_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed, cleaned payment rows numbered in workbook order, with address parts and geocode key."""
     rows = ingest.with_row_ids(ingested_payments(spark, tables_dir))
     return rows.select(
         "source_row", "row_id", "source_sheet_name", "formatted_payee_name", "state_abbreviation", "amount",
@@ -67,10 +70,12 @@ def payment_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def ingest_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row: all payment rows, rows with an address key and exact distinct keys."""
     return ingest.ingest_profile(ingested_payments(spark, tables_dir))
 
 
 def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per sheet and raw column: rows, values missing after cleaning and typing, and the sheet's date range."""
     return ingest.column_profile(ingested_payments(spark, tables_dir))
 
 
@@ -78,41 +83,50 @@ def column_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def unique_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct geocode-ready addresses numbered by first appearance, spelled as their first row, with row counts."""
     return enrich.unique_addresses(ingested_payments(spark, tables_dir))
 
 
 def pending_addresses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct ready addresses that the cache does not answer yet (numbers assigned before removal)."""
     addresses = unique_addresses(spark, tables_dir).drop("n_rows")
     pending = enrich.pending_addresses(addresses, cached_lookup(spark, tables_dir))
     return pending.select("address_id", "address_ordinal", enrich.KEY, *enrich.REQUEST_COLUMNS[1:])
 
 
 def batch_plan(spark: SparkSession, tables_dir: str, size: int = 10_000) -> DataFrame:
+    """Lookup batches of at most ``size`` pending addresses in first-appearance order: size and ordinal range."""
     return enrich.batch_plan(enrich.batch_assign(pending_addresses(spark, tables_dir), size))
 
 
 def request_lines(spark: SparkSession, tables_dir: str, size: int = 10_000) -> DataFrame:
+    """The fully quoted CSV request line of each pending address, with its batch number."""
     return enrich.request_lines(enrich.batch_assign(pending_addresses(spark, tables_dir), size))
 
 
 def preflight_report(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The first ``n`` pending addresses beside their lookup outcomes, a smoke check before a full run."""
     report = enrich.preflight_report(pending_addresses(spark, tables_dir), reply_lookup(spark, tables_dir), n)
     return report.drop("address_ordinal")
 
 
 def batch_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request batches none of whose attempts got a usable reply, with attempts and last status."""
     return enrich.batch_failures(read_table(spark, tables_dir, "geocoder_replies"))
 
 
 def lookup_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The earlier run's answers, one row per address key (latest cached row wins)."""
     return cached_lookup(spark, tables_dir)
 
 
 def reply_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored lookup replies parsed into one row per answered address: status, coordinates, tract."""
     return parsed_replies(spark, tables_dir).drop("received_at", "line_no")
 
 
 def lookup_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cached answers plus an answer for every pending key: the next run's cache."""
     cache = cached_lookup(spark, tables_dir)
     ready_keys = ingested_payments(spark, tables_dir).select(enrich.KEY).filter(F.col(enrich.KEY).isNotNull())
     pending = enrich.pending_addresses(ready_keys.distinct(), cache)
@@ -120,16 +134,19 @@ def lookup_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def geocode_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each payment with its address's lookup outcome: cache first, stored replies next, else no match."""
     return enriched_payments(spark, tables_dir).select(
         "source_row", enrich.KEY, "geocode_status", *enrich.PAYLOAD_COLUMNS, "is_po_box"
     )
 
 
 def geocode_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-row audit of the enrichment: rows and addresses by status, tract length check, PO Box counts."""
     return enrich.geocode_audit(enriched_payments(spark, tables_dir), lookup_table(spark, tables_dir))
 
 
 def tract_code_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every census tract code of the enriched payments has eleven characters."""
     return checks.code_length_check(enriched_payments(spark, tables_dir), "census_tract", 11)
 
 
@@ -185,6 +202,7 @@ FLAG_OUTPUT = [
 
 
 def payee_rule_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every payment, the keyword families its payee name hits before precedence, and their overlap."""
     flags = _flagged(spark, tables_dir)
     names = {f: ("flag_missing_name" if f == "missing_name" else classify.flag_col(f)) for f in FLAG_OUTPUT}
     return flags.select(
@@ -195,27 +213,32 @@ def payee_rule_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payee_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Detailed and broad payee type of every payment from the ordered rules and manual overrides."""
     return classified_payments(spark, tables_dir).select(
         "source_row", "payee_name_clean", "payee_type_detail", "payee_type"
     )
 
 
 def substring_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first-draft payee category from keywords matched anywhere in the name."""
     return classify.classify_substring(read_table(spark, tables_dir, "farm_payments")).select(
         "source_row", "payee_category_draft"
     )
 
 
 def override_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Override names that repeat, and whether their labels disagree."""
     return classify.override_conflicts(read_table(spark, tables_dir, "payee_overrides"))
 
 
 def payee_null_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Guard on the classified payments: no null payee type, and some dated row."""
     rows = classified_payments(spark, tables_dir).withColumn("payment_year", F.year("payment_date"))
     return checks.null_checks(rows)
 
 
 def row_preservation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stage, whether each input payment row comes out exactly once."""
     raw = read_table(spark, tables_dir, "farm_payments").select("source_row")
     ingested = ingested_payments(spark, tables_dir)
     enriched = enriched_payments(spark, tables_dir)
