@@ -83,19 +83,22 @@ def type_payments(raw: DataFrame) -> DataFrame:
     return raw.withColumns(typed)
 
 
-def prepare_addresses(df: DataFrame) -> DataFrame:
+def prepare_addresses(df: DataFrame, already_clean: bool = False) -> DataFrame:
     """Add the address parts and the geocode key.
 
     The street keeps its spelling; city and state are upper case; the ZIP is
     cut to five digits. The key is null when any part is missing, and a row
-    is ready for lookup exactly when it has a key.
+    is ready for lookup exactly when it has a key. With ``already_clean``
+    the address cells were cleaned by :func:`type_payments` and are used as
+    they are, so no cell is cleaned twice.
     """
+    clean = (lambda c: F.col(c)) if already_clean else clean_text
     parts = {
-        "address_street": clean_text("delivery_address_line"),
-        "address_line_aux": clean_text("address_information_line"),
-        "address_city": F.upper(clean_text("city_name")),
-        "address_state": F.upper(clean_text("state_abbreviation")),
-        "address_zip5": zip5("zip_code"),
+        "address_street": clean("delivery_address_line"),
+        "address_line_aux": clean("address_information_line"),
+        "address_city": F.upper(clean("city_name")),
+        "address_state": F.upper(clean("state_abbreviation")),
+        "address_zip5": F.regexp_substr(clean("zip_code"), F.lit(r"[0-9]{5}")) if already_clean else zip5("zip_code"),
     }
     keyed = df.withColumns(parts).withColumn(
         "address_geocode_key",
@@ -106,7 +109,7 @@ def prepare_addresses(df: DataFrame) -> DataFrame:
 
 def ingest_payments(raw: DataFrame) -> DataFrame:
     """Typed payment rows with address parts and key, one row per input row."""
-    return raw.transform(type_payments).transform(prepare_addresses)
+    return raw.transform(type_payments).transform(lambda df: prepare_addresses(df, already_clean=True))
 
 
 def with_row_ids(df: DataFrame, order_col: str = "source_row", out_col: str = "row_id") -> DataFrame:
