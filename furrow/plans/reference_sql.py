@@ -764,6 +764,27 @@ SELECT CAST(year(e.payment_date) AS INTEGER) AS payment_year,
 FROM enriched e LEFT JOIN panel p ON e.census_tract = p.tract GROUP BY 1, 2"""
 
 
+PAYEE_CONCENTRATION = _CLASSIFIED_ONLY + """,
+per_payee AS (
+  SELECT CAST(year(payment_date) AS INTEGER) AS payment_year, payee_name_clean,
+         coalesce(sum(CAST(amount AS DECIMAL(38, 2))), 0) AS amount
+  FROM classified WHERE payee_name_clean IS NOT NULL GROUP BY 1, 2
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY payment_year ORDER BY amount DESC, payee_name_clean) AS r,
+         count(*) OVER (PARTITION BY payment_year) AS n
+  FROM per_payee
+)
+SELECT payment_year, max(n) AS n_payees, CAST(sum(amount) AS DOUBLE) AS total_amount,
+       CAST(coalesce(sum(amount) FILTER (WHERE r <= ceil(n * 0.01)), 0) AS DOUBLE) AS top_1pct_amount,
+       CASE WHEN sum(amount) <> 0 THEN CAST(coalesce(sum(amount) FILTER (WHERE r <= ceil(n * 0.01)), 0) AS DOUBLE)
+            / CAST(sum(amount) AS DOUBLE) END AS top_1pct_share,
+       CAST(coalesce(sum(amount) FILTER (WHERE r <= ceil(n * 0.10)), 0) AS DOUBLE) AS top_10pct_amount,
+       CASE WHEN sum(amount) <> 0 THEN CAST(coalesce(sum(amount) FILTER (WHERE r <= ceil(n * 0.10)), 0) AS DOUBLE)
+            / CAST(sum(amount) AS DOUBLE) END AS top_10pct_share
+FROM ranked GROUP BY payment_year"""
+
+
 def all_sql() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result SQL can state."""
     names = [
@@ -778,6 +799,6 @@ def all_sql() -> dict[str, str]:
         "rule_overlap_counts", "payee_audit", "rule_hit_profile", "continental_tracts", "tract_layer",
         "map_coverage", "grid_bins", "coordinate_coverage", "ever_treated_tracts", "loan_address_keys",
         "loan_geocode_enrich", "role_match_summary", "payee_type_state_shares", "program_year_lag",
-        "treated_tract_payments",
+        "treated_tract_payments", "payee_concentration",
     ]
     return {n: globals()[n.upper()] for n in names}
