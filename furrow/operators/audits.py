@@ -91,10 +91,13 @@ def rule_hit_profile(flagged: DataFrame, families: list[str], k: int = 10) -> Da
 
     Flags depend only on the name, so the rows are first reduced to one row
     per name with its row count; the families are then unpivoted over that
-    much smaller table.
+    much smaller table. The per-name table feeds both the family totals and
+    the name ranking, so it is checkpointed (the session needs
+    ``spark.checkpoint.dir``) and the payments are read and matched once.
     """
     flag_cols = [f"flag_{f}" for f in families]
-    per_name = flagged.groupBy("payee_name_clean", *flag_cols).agg(F.count(F.lit(1)).alias("name_rows"))
+    per_name = flagged.groupBy("payee_name_clean", *flag_cols).agg(
+        F.count(F.lit(1)).alias("name_rows")).checkpoint(eager=True)
     hits = per_name.select(
         "payee_name_clean",
         "name_rows",

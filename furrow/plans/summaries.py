@@ -117,6 +117,7 @@ def payee_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rule_hit_profile(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Per keyword family, the rows it hits and its ``k`` most frequent names."""
+    scratch_dir(spark)
     return audits.rule_hit_profile(_flagged(spark, tables_dir), FLAG_OUTPUT, k)
 
 
