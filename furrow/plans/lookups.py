@@ -121,10 +121,11 @@ def run_lookup_stage(
         f"{folder}/lookup",
     )
     enriched = storage.store_stage(enrich.attach_lookup(payments, lookup), f"{folder}/enriched")
+    audit_path = storage.audit_csv(enrich.geocode_audit(enriched, lookup), f"{folder}/geocode_audit.csv", "NA")
     return {
         "replies": replies,
         "batch_failures": enrich.batch_failures(replies),
         "lookup": lookup,
         "enriched": enriched,
-        "geocode_audit": enrich.geocode_audit(enriched, lookup),
+        "geocode_audit": storage.read_audit_csv(spark, audit_path),
     }

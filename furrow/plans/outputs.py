@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from furrow.operators import audits, classify, enrich, summaries
-from furrow.plans import payments
+from furrow.operators import audits, checks, classify, enrich, summaries
+from furrow.plans import payments, places
 from furrow.plans.tables import read_table, scratch_dir
 from furrow.sources import storage
 
@@ -22,9 +22,8 @@ def _folder(spark: SparkSession, out_dir: str | None, label: str) -> str:
     return out_dir or storage.run_folder(scratch_dir(spark), label)
 
 
-def store_summary_bundle(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                         overwrite: bool = False) -> DataFrame:
-    """Build the nine named summary tables and store them as one bundle.
+def store_summary_bundle(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the nine named summary tables, check they add back to the source, and store them as one bundle.
 
     The categorized payments are computed once and stored; the shared yearly
     aggregate and the per-tract measures are computed once from that table
@@ -38,7 +37,8 @@ def store_summary_bundle(spark: SparkSession, tables_dir: str, out_dir: str | No
     cube = storage.store_stage(summaries.summary_cube(source), f"{work}/summary_cube")
     tracts = storage.store_stage(summaries.tract_measures(source), f"{work}/tract_measures")
     tables = summaries.summary_tables(None, cube=cube, tracts=tracts)
-    paths = storage.write_bundle(tables, f"{folder}/tables", overwrite=overwrite)
+    checks.assert_ok(summaries.reconcile_totals(source, tables), "summary reconciliation")
+    paths = storage.write_bundle(tables, f"{folder}/tables")
     return storage.manifest(spark, paths)
 
 
@@ -69,22 +69,45 @@ def staged_payments(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return classified.select("source_row", *[c for c in classified.columns if c != "source_row"])
 
 
-def guarded_classification_outputs(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                                   overwrite: bool = False) -> DataFrame:
-    """Write the classification stage's outputs (labelled payments and payee audit) as a set.
+def guarded_classification_outputs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The classification stage's outputs, written as a set: labelled payments, payee audit, override report.
 
-    If any of them already exists and ``overwrite`` is off, nothing is
-    written. Returns the manifest of the written tables.
+    If any target already exists, nothing is written: a rerun writes to a
+    new folder. The payments are classified once and stored; the stage stops
+    (raising :class:`DataCheckError`) when a payee type is null or no
+    payment has a year. The payee audit is written as a CSV file with empty
+    fields for nulls, built from the stored labels, and the override names
+    whose repeated entries disagree are reported beside it. Returns the
+    manifest of the written tables.
     """
     folder = _folder(spark, out_dir, "classification")
-    paths = storage.bundle_paths(folder, ["classified_payments", "payee_audit"])
-    # Check every target before writing any; then the audit is built from
-    # the stored labels, so the payments are classified once.
-    storage.guarded_write({}, overwrite=overwrite, check_paths=list(paths.values()), spark=spark)
-    mode = "overwrite" if overwrite else "errorifexists"
+    paths = {
+        "classified_payments": f"{folder}/classified_payments",
+        "payee_audit": f"{folder}/payee_audit.csv",
+        "override_conflicts": f"{folder}/override_conflicts",
+    }
+    storage.guarded_write({}, check_paths=list(paths.values()), spark=spark)
+    mode = "errorifexists"
     payments.classified_payments(spark, tables_dir).write.mode(mode).parquet(paths["classified_payments"])
     stored = spark.read.parquet(paths["classified_payments"])
-    audits.payee_audit(stored).write.mode(mode).parquet(paths["payee_audit"])
+    checks.assert_ok(checks.null_checks(stored.withColumn("payment_year", F.year("payment_date"))),
+                     "classified payments null check")
+    classify.override_conflicts(read_table(spark, tables_dir, "payee_overrides")).write.mode(mode).parquet(
+        paths["override_conflicts"])
+    storage.audit_csv(audits.payee_audit(stored), paths["payee_audit"], null_token="")
+    return storage.manifest(spark, paths)
+
+
+def store_loan_outputs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The loan stage's outputs: the enriched loans and the unmatched-address review as CSV.
+
+    Each distinct address of either role is looked up once in the stored
+    replies. Returns the manifest of the written tables.
+    """
+    folder = _folder(spark, out_dir, "loans")
+    paths = {"enriched_loans": f"{folder}/enriched_loans", "unmatched_review": f"{folder}/unmatched_review.csv"}
+    places.enriched_loans(spark, tables_dir).write.mode("errorifexists").parquet(paths["enriched_loans"])
+    storage.audit_csv(places.unmatched_review(spark, tables_dir), paths["unmatched_review"], null_token="NA")
     return storage.manifest(spark, paths)
 
 

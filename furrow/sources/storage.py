@@ -18,7 +18,12 @@ from furrow.operators.checks import DataCheckError
 
 
 class OutputExistsError(DataCheckError):
-    """A guarded write found existing outputs and overwrite was not requested."""
+    """A write found an existing output; outputs are never replaced, so each run writes to a new folder."""
+
+
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path`` and the path as a Hadoop path."""
+    return _fs_path(spark, path)
 
 
 def _fs_path(spark: SparkSession, path: str):
@@ -40,9 +45,12 @@ def run_folder(base: str, label: str) -> str:
 # Stage hand-off -----------------------------------------------------------------
 
 
-def store_stage(df: DataFrame, path: str, overwrite: bool = False) -> DataFrame:
-    """Write a stage's typed table as Parquet and return it read back from storage."""
-    df.write.mode("overwrite" if overwrite else "errorifexists").parquet(path)
+def store_stage(df: DataFrame, path: str) -> DataFrame:
+    """Write a stage's typed table as Parquet to a new ``path`` and return it read back from storage.
+
+    An existing ``path`` is an error: a stored stage is never replaced.
+    """
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -62,7 +70,6 @@ def existing_outputs(spark: SparkSession, paths: Iterable[str]) -> list[str]:
 
 def guarded_write(
     outputs: Mapping[str, DataFrame],
-    overwrite: bool = False,
     fmt: str = "parquet",
     check_paths: Iterable[str] = (),
     spark: SparkSession | None = None,
@@ -70,8 +77,9 @@ def guarded_write(
     """Write every ``path -> table`` of one stage, or none of them.
 
     All targets, and any further ``check_paths`` the caller will write
-    itself, are checked before anything is written: if any exists and
-    ``overwrite`` is off, the call fails and leaves every target as it was.
+    itself, are checked before anything is written: if any exists, the call
+    fails and leaves every target as it was. Outputs are never replaced;
+    write a rerun's outputs to a new folder (see :func:`run_folder`).
     Returns the written paths.
     """
     targets = [*outputs, *check_paths]
@@ -79,11 +87,10 @@ def guarded_write(
         return []
     spark = spark or next(iter(outputs.values())).sparkSession
     found = existing_outputs(spark, targets)
-    if found and not overwrite:
-        raise OutputExistsError(f"outputs already exist (pass overwrite=True to replace): {', '.join(found)}")
-    mode = "overwrite" if overwrite else "errorifexists"
+    if found:
+        raise OutputExistsError(f"outputs already exist (write this run to a new folder): {', '.join(found)}")
     for path, df in outputs.items():
-        df.write.mode(mode).format(fmt).save(path)
+        df.write.mode("errorifexists").format(fmt).save(path)
     return list(outputs)
 
 
@@ -94,10 +101,10 @@ def bundle_paths(folder: str, names: Iterable[str]) -> dict[str, str]:
     return {n: f"{folder.rstrip('/')}/{n}" for n in names}
 
 
-def write_bundle(tables: Mapping[str, DataFrame], folder: str, overwrite: bool = False) -> dict[str, str]:
+def write_bundle(tables: Mapping[str, DataFrame], folder: str) -> dict[str, str]:
     """Store named tables as one Parquet folder each under ``folder`` (guarded)."""
     paths = bundle_paths(folder, tables)
-    guarded_write({paths[n]: df for n, df in tables.items()}, overwrite=overwrite)
+    guarded_write({paths[n]: df for n, df in tables.items()})
     return paths
 
 
@@ -111,9 +118,17 @@ def load_bundle(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[
 
 
 def manifest(spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet", **options: str) -> DataFrame:
-    """One row per stored table: its name, path and row count, read back from storage."""
+    """One row per stored table: its name, path and row count, read back from storage.
+
+    Paths ending in ``.csv`` are read as CSV with a header; the others in ``fmt``.
+    """
+    def read(p: str) -> DataFrame:
+        if p.endswith(".csv") and fmt != "csv":
+            return spark.read.option("header", True).option("escape", '"').csv(p)
+        return spark.read.format(fmt).options(**options).load(p)
+
     parts = [
-        spark.read.format(fmt).options(**options).load(p).agg(F.count(F.lit(1)).alias("n_rows"))
+        read(p).agg(F.count(F.lit(1)).alias("n_rows"))
         .select(F.lit(name).alias("table_name"), F.lit(p).alias("path"), "n_rows")
         for name, p in paths.items()
     ]

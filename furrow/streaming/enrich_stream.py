@@ -5,11 +5,14 @@ that no earlier batch (and no earlier run's cache) answered are looked up.
 Their answers are appended to a lookup table that lives next to the output,
 so the cache is carried from batch to batch and from run to run.
 
-Restarts lose and repeat nothing. Structured Streaming's checkpoint replays
-an unfinished batch with the same id, and every write of a batch goes to a
-folder named after that id, replaced whole. When a batch runs again it reads
-only the answers of the batches before it, so it finds the same pending keys
-and writes the same rows. Per batch the work is one anti-join of the
+Restarts lose and repeat nothing, and nothing is ever deleted. Structured
+Streaming's checkpoint replays an unfinished batch with the same id. Each
+attempt of a batch writes to its own new folder, ``batch_id=N/attempt=...``,
+and readers take the first finished attempt (one with Spark's ``_SUCCESS``
+marker) of every batch. A replayed batch whose earlier attempt finished
+reuses it and writes nothing; one whose attempt broke off writes a new
+attempt. A batch reads only the answers of the batches before it, so every
+attempt of it finds the same pending keys and writes the same rows. Per batch the work is one anti-join of the
 batch's distinct keys against the lookup table, one join with the answer
 source for the pending keys, and one join of the batch with the answers it
 needs. None of it grows with the number of earlier batches beyond the
@@ -18,6 +21,7 @@ lookup table, which holds one row per distinct address.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +29,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from furrow.operators import enrich, ingest
-from furrow.sources.storage import path_exists
+from furrow.operators.checks import DataCheckError
+from furrow.sources.storage import filesystem
 
 KEY = enrich.KEY
 BATCH = "batch_id"
@@ -52,10 +57,34 @@ def answers_lookup(answers: DataFrame) -> LookupFn:
     return lookup
 
 
+def finished_attempts(spark: SparkSession, table_dir: str) -> dict[int, str]:
+    """The first finished attempt folder of every batch of a per-batch table."""
+    fs, _ = filesystem(spark, table_dir)
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/{BATCH}=*/attempt=*/_SUCCESS")
+    chosen: dict[int, str] = {}
+    for status in fs.globStatus(pattern) or []:
+        attempt = status.getPath().getParent()
+        batch = int(attempt.getParent().getName().split("=", 1)[1])
+        path = attempt.toString()
+        if batch not in chosen or path < chosen[batch]:
+            chosen[batch] = path
+    return chosen
+
+
+def read_batches(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
+    """The first finished attempt of every batch (before ``before``), with ``batch_id``; None if there is none."""
+    chosen = finished_attempts(spark, table_dir)
+    paths = [p for b, p in sorted(chosen.items()) if before is None or b < before]
+    if not paths:
+        return None
+    return spark.read.option("basePath", table_dir).parquet(*paths).drop("attempt")
+
+
 class IncrementalEnricher:
     """The ``foreachBatch`` function of the enrichment stream.
 
-    ``out_dir`` receives two tables partitioned by ``batch_id``: ``lookup``
+    ``out_dir`` receives two tables with one folder per batch: ``lookup``
     (the answers found in each batch, one row per key over all batches) and
     ``enriched`` (the enriched payment rows of each batch). ``cache`` holds
     the answers of an earlier run; its keys are never looked up again.
@@ -70,27 +99,30 @@ class IncrementalEnricher:
 
     def known_answers(self, spark: SparkSession, before_batch: int) -> DataFrame:
         """The cache plus every answer stored by batches before ``before_batch``."""
-        known = self.cache
-        if path_exists(spark, self.lookup_dir):
-            stored = spark.read.parquet(self.lookup_dir).filter(F.col(BATCH) < before_batch)
-            known = known.unionByName(stored.select(*enrich.LOOKUP_COLUMNS))
-        return known
+        stored = read_batches(spark, self.lookup_dir, before_batch)
+        if stored is None:
+            return self.cache
+        return self.cache.unionByName(stored.select(*enrich.LOOKUP_COLUMNS))
+
+    def _attempt(self, table_dir: str, batch_id: int) -> str:
+        return f"{table_dir}/{BATCH}={batch_id}/attempt={uuid.uuid4().hex}"
 
     def __call__(self, raw_batch: DataFrame, batch_id: int) -> None:
         spark = raw_batch.sparkSession
+        if batch_id in finished_attempts(spark, self.enriched_dir):
+            return
         # The batch is read twice (its keys, then its rows); keep it cached for the two passes.
         rows = ingest.ingest_payments(raw_batch).persist()
         known = self.known_answers(spark, batch_id)
         keys = rows.select(KEY).filter(F.col(KEY).isNotNull()).distinct()
-        pending = keys.join(known.select(KEY), KEY, "left_anti")
-        found = self.lookup(pending)
-        (found.withColumn(BATCH, F.lit(batch_id))
-         .write.mode("overwrite").parquet(f"{self.lookup_dir}/{BATCH}={batch_id}"))
-        new = spark.read.parquet(f"{self.lookup_dir}/{BATCH}={batch_id}").drop(BATCH)
+        if batch_id not in finished_attempts(spark, self.lookup_dir):
+            pending = keys.join(known.select(KEY), KEY, "left_anti")
+            self.lookup(pending).write.mode("errorifexists").parquet(self._attempt(self.lookup_dir, batch_id))
+        new = spark.read.parquet(finished_attempts(spark, self.lookup_dir)[batch_id])
         answers = known.unionByName(new.select(*enrich.LOOKUP_COLUMNS))
         needed = answers.join(keys, KEY, "left_semi")
         enriched = enrich.attach_lookup(rows, needed).select(*OUTPUT_COLUMNS)
-        enriched.write.mode("overwrite").parquet(f"{self.enriched_dir}/{BATCH}={batch_id}")
+        enriched.write.mode("errorifexists").parquet(self._attempt(self.enriched_dir, batch_id))
         rows.unpersist()
 
 
@@ -117,9 +149,15 @@ def start_incremental_enrich(
 
 def read_enriched(spark: SparkSession, out_dir: str) -> DataFrame:
     """The enriched rows of every finished batch."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/enriched").select(*OUTPUT_COLUMNS)
+    table = read_batches(spark, f"{out_dir.rstrip('/')}/enriched")
+    if table is None:
+        raise DataCheckError(f"no finished batch in {out_dir}")
+    return table.select(*OUTPUT_COLUMNS)
 
 
 def read_lookup(spark: SparkSession, out_dir: str) -> DataFrame:
     """The answers found by the stream, with the batch that found each."""
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/lookup")
+    table = read_batches(spark, f"{out_dir.rstrip('/')}/lookup")
+    if table is None:
+        raise DataCheckError(f"no finished batch in {out_dir}")
+    return table

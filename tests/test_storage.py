@@ -17,11 +17,10 @@ def small(spark):
 def test_guarded_write_writes_all_or_nothing(spark, scratch):
     outputs = {f"{scratch}/one": small(spark), f"{scratch}/two": small(spark)}
     storage.guarded_write(outputs)
-    os.rename(f"{scratch}/two", f"{scratch}/two_moved")
+    again = {f"{scratch}/three": small(spark), f"{scratch}/two": small(spark)}
     with pytest.raises(storage.OutputExistsError):
-        storage.guarded_write(outputs)
-    assert not os.path.exists(f"{scratch}/two")
-    storage.guarded_write(outputs, overwrite=True)
+        storage.guarded_write(again)
+    assert not os.path.exists(f"{scratch}/three")
     assert spark.read.parquet(f"{scratch}/two").count() == 2
 
 
@@ -55,11 +54,19 @@ def test_classification_outputs_refuse_existing_targets(spark, tables_dir, scrat
     from furrow.plans import outputs
 
     first = outputs.guarded_classification_outputs(spark, tables_dir, out_dir=f"{scratch}/cls")
-    assert {r.table_name for r in first.collect()} == {"classified_payments", "payee_audit"}
+    assert {r.table_name for r in first.collect()} == {"classified_payments", "payee_audit", "override_conflicts"}
     with pytest.raises(storage.OutputExistsError):
         outputs.guarded_classification_outputs(spark, tables_dir, out_dir=f"{scratch}/cls")
-    again = outputs.guarded_classification_outputs(spark, tables_dir, out_dir=f"{scratch}/cls", overwrite=True)
-    assert again.count() == 2
+    with open(f"{scratch}/cls/payee_audit.csv") as fh:
+        assert fh.readline().startswith("audit_table,payee_type")
+
+
+def test_loan_outputs_write_review_csv(spark, tables_dir, scratch):
+    from furrow.plans import outputs
+
+    manifest = {r.table_name: r.n_rows for r in outputs.store_loan_outputs(spark, tables_dir, f"{scratch}/loans").collect()}
+    assert manifest["enriched_loans"] == spark.read.parquet(f"{tables_dir}/sba_loans.parquet").count()
+    assert manifest["unmatched_review"] > 0
 
 
 def test_summary_bundle_stores_nine_tables(spark, tables_dir, scratch):
