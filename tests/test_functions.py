@@ -23,6 +23,9 @@ from furrow.functions import (
 )
 
 
+# Names, addresses and codes below are made up for the test.
+
+
 def one_col(spark, values, expr, dtype="string"):
     df = spark.createDataFrame([(v,) for v in values], f"x {dtype}")
     return [r[0] for r in df.select(expr(F.col("x"))).collect()]
