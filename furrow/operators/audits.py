@@ -7,7 +7,7 @@ and Spark reuses that shuffle for every part of the stacked audit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 AUDIT_COLUMNS = [
@@ -117,3 +117,29 @@ def rule_hit_profile(flagged: DataFrame, families: list[str], k: int = 10) -> Da
     return top.join(F.broadcast(family_rows), "family").select(
         "family", "family_rows", "rank", "payee_name_clean", "name_rows"
     )
+
+
+def frequency_table(df: DataFrame, columns: list[str], where: Column | None = None, count_col: str = "n_rows") -> DataFrame:
+    """Rows per combination of ``columns`` (optionally within ``where``), largest first.
+
+    Null values form their own group. The ordering is a global sort of the
+    aggregated table, so only the distinct combinations are sorted.
+    """
+    rows = df if where is None else df.filter(where)
+    counted = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias(count_col))
+    return counted.orderBy(F.col(count_col).desc(), *[F.col(c).asc_nulls_first() for c in columns])
+
+
+def distinct_gap(df: DataFrame, by: str, a: str, b: str) -> DataFrame:
+    """Per ``by``: distinct ``a`` values, distinct ``b`` values (null counting as one value) and their gap.
+
+    Returns ``n_<a>``, ``n_<b>`` and ``diff`` = ``n_<a>`` - ``n_<b>``, keeping
+    groups where the gap is negative (fewer ``a`` than ``b``). Distinct
+    counts of a one-field struct count null as a value, as the struct itself
+    is never null.
+    """
+    per_group = df.groupBy(by).agg(
+        F.count_distinct(F.struct(a)).alias(f"n_{a}"),
+        F.count_distinct(F.struct(b)).alias(f"n_{b}"),
+    )
+    return per_group.withColumn("diff", F.col(f"n_{a}") - F.col(f"n_{b}")).filter(F.col("diff") < 0)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.functions.text import clean_text
-from furrow.operators import checks, classify, enrich, ingest
+from furrow.operators import audits, checks, classify, enrich, ingest
 from furrow.plans.tables import read_table
 
 
@@ -181,12 +181,8 @@ def payee_distinct_gap(spark: SparkSession, tables_dir: str, payee: str | None =
         rows = enriched.join(F.broadcast(top), enriched["formatted_payee_name"] == top["_payee"], "left_semi")
     else:
         rows = enriched.filter(F.col("formatted_payee_name") == clean_text(F.lit(payee)))
-    # Null counts as one value, so count distinct of a struct, which is never null.
-    per_state = rows.groupBy("state_fsa_name").agg(
-        F.count_distinct(F.struct("county_fsa_name")).alias("n_county"),
-        F.count_distinct(F.struct(enrich.KEY)).alias("n_address"),
-    )
-    return per_state.withColumn("diff", F.col("n_county") - F.col("n_address")).filter(F.col("diff") < 0)
+    keyed = rows.select("state_fsa_name", F.col("county_fsa_name").alias("county"), F.col(enrich.KEY).alias("address"))
+    return audits.distinct_gap(keyed, "state_fsa_name", "county", "address")
 
 
 # Classification ------------------------------------------------------------------

@@ -86,3 +86,18 @@ def test_reconcile_passes_and_catches_a_corrupted_summary(spark):
 def test_null_checks_fail_on_empty_input(spark):
     empty = spark.createDataFrame([], "payee_type string, payment_year int")
     assert checks.null_checks(empty).first().ok is False
+
+
+def test_frequency_table_and_distinct_gap(spark):
+    from furrow.operators import audits
+
+    df = spark.createDataFrame(
+        [("IA", "A", "k1"), ("IA", "A", "k2"), ("IA", None, "k3"), ("NE", "B", "k4"), ("NE", "C", None), ("IA", "A", "k1")],
+        "state string, county string, address string",
+    )
+    freq = [tuple(r) for r in audits.frequency_table(df, ["state"]).collect()]
+    assert freq == [("IA", 4), ("NE", 2)]
+    within = [tuple(r) for r in audits.frequency_table(df, ["county"], F.col("state") == "IA").collect()]
+    assert within == [("A", 3), (None, 1)]
+    gap = {r.state: (r.n_county, r.n_address, r.diff) for r in audits.distinct_gap(df, "state", "county", "address").collect()}
+    assert gap == {"IA": (2, 3, -1)}
