@@ -12,8 +12,12 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
-# Any run of Unicode white space, the no-break space included.
-_WHITESPACE_RUN = r"(?U)\s+"
+# Unicode white space (the characters Java's (?U)\s matches), the no-break space included.
+_WHITESPACE_CHARS = (
+    "\t\n\u000b\f\r \u0085\u00a0\u1680"
+    "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 # A plain decimal: optional sign, digits, optional point and digits.
 _PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
@@ -36,8 +40,15 @@ def _col(c: ColumnOrName) -> Column:
 
 
 def clean_text(c: ColumnOrName) -> Column:
-    """Collapse white-space runs to one space, trim, and make empty text null."""
-    collapsed = F.regexp_replace(_col(c).cast("string"), _WHITESPACE_RUN, " ")
+    """Collapse white-space runs to one space, trim, and make empty text null.
+
+    Every Unicode white-space character becomes a plain space by a character
+    map, and runs of spaces are collapsed only in the rare text that has
+    two in a row, which costs far less per cell than a Unicode-aware regular
+    expression on every value.
+    """
+    spaced = F.translate(_col(c).cast("string"), _WHITESPACE_CHARS, " " * len(_WHITESPACE_CHARS))
+    collapsed = F.when(F.instr(spaced, "  ") > 0, F.regexp_replace(spaced, " {2,}", " ")).otherwise(spaced)
     return F.nullif(F.trim(collapsed), F.lit(""))
 
 
