@@ -10,8 +10,11 @@ Subpackages:
 
 * ``furrow.functions`` - column expressions (cleaning, keys, parsing).
 * ``furrow.operators`` - DataFrame stages (ingest, enrich, classify, summaries).
-* ``furrow.plans`` - table-level jobs that read a folder of Parquet tables.
-* ``furrow.sources`` - stage storage, CSV audits and file load jobs.
+* ``furrow.plans`` - table-level jobs that read a folder of Parquet tables: payments,
+  summaries, places and loans, further descriptives, stored outputs, the live lookup
+  stage, the enrichment stream, and their reference SQL.
+* ``furrow.sources`` - stage storage, guarded writes, CSV audits, and the workbook and
+  boundary-archive load jobs.
 * ``furrow.streaming`` - incremental enrichment over a stream of payments.
 """
 
