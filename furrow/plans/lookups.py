@@ -69,8 +69,9 @@ def run_lookup_stage(
 
     ``previous_lookup`` is the last run's lookup table (default: the
     ``geocode_cache`` input table); ``refresh`` ignores it. ``check_only``
-    stops after planning: it returns only ``batch_plan`` and calls and writes
-    nothing. The preflight sends the first ``preflight_size`` pending
+    stops after planning: it returns only ``batch_plan``, calls nothing and
+    writes no output (numbering the distinct addresses still checkpoints
+    them to Spark's checkpoint folder). The preflight sends the first ``preflight_size`` pending
     addresses first and stops the run if that batch fails; its answers are
     reused by the full run. ``preflight_only`` stops after it.
     """
