@@ -137,6 +137,7 @@ def lookup_cache(
     previous: DataFrame,
     keep_statuses: tuple[str, ...] = ("matched", "no_match"),
     refresh: bool = False,
+    require_coordinates: bool = False,
 ) -> DataFrame:
     """The reusable answers of an earlier run, one row per key.
 
@@ -145,11 +146,15 @@ def lookup_cache(
     ``cached_at``. When two differing rows share the latest time, the one
     with the greatest payload wins, so filled fields beat nulls and the
     choice never depends on partitioning. A table without the lookup
-    columns, or ``refresh=True``, gives an empty cache.
+    columns, or ``refresh=True``, gives an empty cache. With
+    ``require_coordinates`` only answers that carry both coordinates are
+    reused, so every other address is looked up again.
     """
     if refresh or any(c not in previous.columns for c in LOOKUP_COLUMNS):
         return previous.sparkSession.createDataFrame([], _lookup_schema())
     kept = previous.filter(F.col("geocode_status").isin(*keep_statuses))
+    if require_coordinates:
+        kept = kept.filter(F.col("address_latitude").isNotNull() & F.col("address_longitude").isNotNull())
     order = F.col("cached_at") if "cached_at" in previous.columns else F.lit(None)
     latest = kept.groupBy(KEY).agg(
         F.max_by(F.struct(*LOOKUP_COLUMNS[1:]), F.struct(order, *LOOKUP_COLUMNS[1:])).alias("r")

@@ -72,6 +72,10 @@ def test_lookup_cache_latest_row_and_payload_tie(spark):
     assert cache["K1"].geocode_status == "matched"
     assert cache["K2"].census_tract == "19153020102"
     assert enrich.lookup_cache(spark.createDataFrame(rows, schema), refresh=True).count() == 0
+    located = enrich.lookup_cache(spark.createDataFrame(rows, schema), require_coordinates=True)
+    assert sorted(r.address_geocode_key for r in located.collect()) == ["K1", "K2", "K3"]
+    retry = enrich.lookup_cache(spark.createDataFrame(rows[:1], schema), keep_statuses=("matched",))
+    assert retry.count() == 0
 
 
 def test_attach_lookup_statuses_and_row_count(spark):
