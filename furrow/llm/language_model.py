@@ -219,15 +219,16 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     counts = training.mapInArrow(_count_tokens, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
     counts = counts.checkpoint()
     n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = [(bytes(r.token), r.n) for r in counts.orderBy(F.desc("n"), "token").limit(FREQUENT_TOKENS).collect()]
+    top = counts.orderBy(F.desc("n"), "token").limit(FREQUENT_TOKENS).toArrow()
+    frequent = list(zip(top["token"].to_pylist(), top["n"].to_pylist(), strict=True))
     sent = spark.sparkContext.broadcast(frequent)
     own = [token for token, _ in frequent[:OWN_CLASSES]]
     end = own.index(END) if END in own else shared_class(END)
 
     found = training.mapInArrow(_count_triples(sent, end), "triple int, n long").groupBy("triple").agg(F.sum("n").alias("n"))
-    found = found.toPandas()  # at most CLASSES^3 rows, whatever the input
+    found = found.toArrow()  # at most CLASSES^3 rows, whatever the input
     triples = np.zeros(CLASSES**3)
-    triples[found["triple"].to_numpy(int)] = found["n"]
+    triples[found["triple"].to_numpy()] = found["n"].to_numpy()
     model = train(triples.reshape(-1, CLASSES))
 
     shared = F.crc32(F.expr(f"substring(token, -least(length(token), {SUFFIX_BYTES}), {SUFFIX_BYTES})")) % SHARED_CLASSES
