@@ -29,8 +29,8 @@ BOUNDARY_SCHEMA = ("geoid10 string, statefp10 string, countyfp10 string, tractce
 _POLYGON_TYPES = (5, 15, 25)
 
 
-def read_dbf(data: bytes) -> list[dict[str, str | None]]:
-    """Records of a dBase table as text, blank values as None; deleted records are skipped."""
+def read_dbf(data: bytes) -> list[dict[str, str | None] | None]:
+    """Records of a dBase table as text, blank values as None; a deleted record is None, so positions stay."""
     n_records, header_len, record_len = struct.unpack_from("<IHH", data, 4)
     fields = []
     pos = 32
@@ -42,6 +42,7 @@ def read_dbf(data: bytes) -> list[dict[str, str | None]]:
     for i in range(n_records):
         start = header_len + i * record_len
         if data[start:start + 1] == b"*":
+            out.append(None)
             continue
         offset = start + 1
         rec = {}
@@ -58,6 +59,17 @@ def _signed_area(ring: np.ndarray) -> float:
     return 0.5 * float(np.dot(x[:-1], y[1:]) - np.dot(x[1:], y[:-1]))
 
 
+def _contains(ring: np.ndarray, other: np.ndarray) -> bool:
+    """Whether most corners of ``other`` lie inside ``ring`` (rings may touch, but don't cross)."""
+    (x0, y0), (x1, y1) = ring[:-1].T, ring[1:].T
+    inside = 0
+    for x, y in other[:-1]:
+        cut = (y0 > y) != (y1 > y)
+        at = x0[cut] + (y - y0[cut]) * (x1[cut] - x0[cut]) / (y1[cut] - y0[cut])
+        inside += int((at > x).sum() % 2)
+    return 2 * inside > len(other) - 1
+
+
 def read_shp_polygons(data: bytes) -> list[list[np.ndarray] | None]:
     """The rings of every record of a polygon shapefile (None for a null shape)."""
     (file_words,) = struct.unpack_from(">i", data, 24)
@@ -84,13 +96,20 @@ def read_shp_polygons(data: bytes) -> list[list[np.ndarray] | None]:
 
 
 def rings_to_wkb(rings: list[np.ndarray]) -> bytes:
-    """Little-endian WKB of shapefile rings: polygon for one outer ring, else multipolygon."""
-    polygons: list[list[np.ndarray]] = []
-    for ring in rings:
-        if _signed_area(ring) <= 0 or not polygons:
-            polygons.append([ring])
+    """Little-endian WKB of shapefile rings: polygon for one outer ring, else multipolygon.
+
+    Outer rings run clockwise, holes counter-clockwise, in any order. A hole
+    belongs to the smallest outer ring around it; one outside of all is an
+    outer ring drawn the wrong way round.
+    """
+    polygons = [[ring] for ring in rings if _signed_area(ring) <= 0]
+    outer = sorted(polygons, key=lambda p: -_signed_area(p[0]))
+    for hole in (ring for ring in rings if _signed_area(ring) > 0):
+        around = next((p for p in outer if _contains(p[0], hole)), None)
+        if around:
+            around.append(hole)
         else:
-            polygons[-1].append(ring)
+            polygons.append([hole])
 
     def polygon(rs: list[np.ndarray]) -> bytes:
         out = struct.pack("<BII", 1, 3, len(rs))
@@ -111,8 +130,12 @@ def archive_rows(name: str, content: bytes) -> list[tuple]:
             raise DataCheckError(f"{name} holds no shapefile")
         shapes = read_shp_polygons(zf.read(members[".shp"]))
         attrs = read_dbf(zf.read(members[".dbf"]))
+    if len(attrs) != len(shapes):
+        raise DataCheckError(f"{name} has {len(attrs)} attribute records for {len(shapes)} shapes")
     rows = []
     for rec, rings in zip(attrs, shapes):
+        if rec is None:  # deleted
+            continue
         area = rec.get("ALAND10")
         rows.append((rec.get("GEOID10"), rec.get("STATEFP10"), rec.get("COUNTYFP10"), rec.get("TRACTCE10"),
                      int(area) if area else None, rings_to_wkb(rings) if rings else None, name))
