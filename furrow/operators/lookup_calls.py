@@ -15,8 +15,8 @@ its addresses get the status ``batch_request_failed``, and the next run
 tries them again.
 
 Calls are side effects inside a lazy plan, and a retried task or a second
-action would repeat them. :func:`store_replies` therefore writes the replies
-once to a new folder and returns them read back from there.
+action would repeat them. :func:`send_batches` therefore stores each batch's
+replies once, as soon as they arrive, and returns them read back from there.
 """
 
 from __future__ import annotations
@@ -24,13 +24,15 @@ from __future__ import annotations
 import datetime as dt
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.operators import enrich
 from furrow.operators.checks import require_columns
+from furrow.sources.commits import commit_batch, committed_folders, read_committed
 
 Transport = Callable[[str], tuple[int, str | None]]
 
@@ -92,10 +94,35 @@ def batch_lookup(
     )
 
 
-def store_replies(replies: DataFrame, path: str) -> DataFrame:
-    """Write the replies once to a new ``path`` and return them read back from it."""
-    replies.write.mode("errorifexists").parquet(path)
-    return replies.sparkSession.read.parquet(path)
+def send_batches(requests: DataFrame, root: str, max_concurrent: int = 4, **call) -> DataFrame:
+    """Send every batch of ``requests`` and store each one's replies under ``root`` as soon as they arrive.
+
+    Each batch is a job and a commit of its own, with ``max_concurrent`` of them at
+    once. A run that stops and starts again on the same ``root`` sends only
+    the batches without stored replies. ``requests`` must be a stored table;
+    ``call`` goes to :func:`batch_lookup`. Returns all stored replies.
+    """
+    spark = requests.sparkSession
+    done = set(committed_folders(spark, root))
+    batches = [r.batch_no for r in requests.select("batch_no").distinct().orderBy("batch_no").toLocalIterator()]
+
+    def send(batch_no: int) -> None:
+        def write(folder: str) -> None:
+            part = requests.filter(F.col("batch_no") == batch_no)
+            batch_lookup(part, max_concurrent=1, **call).write.parquet(folder)
+
+        commit_batch(spark, root, str(batch_no), write)
+
+    with ThreadPoolExecutor(max_concurrent) as pool:
+        sent = [pool.submit(send, b) for b in batches if str(b) not in done]
+        try:
+            for s in sent:
+                s.result()
+        except BaseException:
+            pool.shutdown(cancel_futures=True)  # batches in flight are still stored
+            raise
+    stored = read_committed(spark, root)
+    return stored if stored is not None else spark.createDataFrame([], REPLY_SCHEMA)
 
 
 def failed_batch_keys(requests: DataFrame, replies: DataFrame) -> DataFrame:
@@ -109,6 +136,3 @@ def failed_batch_keys(requests: DataFrame, replies: DataFrame) -> DataFrame:
     return rows.select(enrich.KEY, F.lit(FAILED_STATUS).alias("geocode_status"),
                        *[v.alias(k) for k, v in payload.items()])
 
-
-def empty_replies(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], REPLY_SCHEMA)

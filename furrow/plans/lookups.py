@@ -22,6 +22,7 @@ from furrow.operators.checks import DataCheckError
 from furrow.plans.payments import ingested_payments
 from furrow.plans.tables import read_table, scratch_dir
 from furrow.sources import storage
+from furrow.sources.commits import commit_batch, read_committed
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,12 @@ def _new_answers(pending: DataFrame, parsed: DataFrame, failed: DataFrame) -> Da
     return joined.withColumn("geocode_status", status).select(*enrich.LOOKUP_COLUMNS)
 
 
+def _stored_once(df: DataFrame, root: str, *partition_by: str) -> DataFrame:
+    """``df`` read back from ``root``, where the first finished attempt to store it counts."""
+    commit_batch(df.sparkSession, root, "all", lambda folder: df.write.partitionBy(*partition_by).parquet(folder))
+    return read_committed(df.sparkSession, root, df.schema)
+
+
 def run_lookup_stage(
     spark: SparkSession,
     tables_dir: str,
@@ -74,6 +81,10 @@ def run_lookup_stage(
     them to Spark's checkpoint folder). The preflight sends the first ``preflight_size`` pending
     addresses first and stops the run if that batch fails; its answers are
     reused by the full run. ``preflight_only`` stops after it.
+
+    A run that was stopped goes on when it is started again with the same
+    ``out_dir``: every finished step and every answered batch is stored there
+    and not repeated.
     """
     _validate_modes(check_only, preflight_only, skip_preflight)
     payments = ingested_payments(spark, tables_dir)
@@ -85,7 +96,7 @@ def run_lookup_stage(
         return {"batch_plan": enrich.batch_plan(enrich.batch_assign(pending, settings.batch_size))}
 
     folder = (out_dir or storage.run_folder(scratch_dir(spark), "lookup-stage")).rstrip("/")
-    pending = storage.store_stage(pending, f"{folder}/pending")
+    pending = _stored_once(pending, f"{folder}/pending")
     call = {"transport": transport, "attempts": settings.attempts, "wait_seconds": settings.wait_seconds,
             "max_concurrent": settings.max_concurrent}
 
@@ -93,11 +104,9 @@ def run_lookup_stage(
     sent_first = pending.limit(0)
     if not skip_preflight:
         sample = enrich.preflight_sample(pending, settings.preflight_size).withColumn("batch_no", F.lit(0).cast("long"))
-        pre = lookup_calls.store_replies(
-            lookup_calls.batch_lookup(enrich.request_lines(sample).join(sample.select("address_id", "address_ordinal"),
-                                                                        "address_id"), **call),
-            f"{folder}/preflight_replies",
-        )
+        lines = enrich.request_lines(sample).join(sample.select("address_id", "address_ordinal"), "address_id")
+        pre = lookup_calls.send_batches(_stored_once(lines, f"{folder}/preflight_requests"),
+                                        f"{folder}/preflight_replies", **call)
         if pre.limit(1).count() and enrich.batch_failures(pre).limit(1).count():
             raise DataCheckError("the preflight batch failed on every attempt; the run is stopped")
         parts.append(pre)
@@ -108,21 +117,25 @@ def run_lookup_stage(
             return {"preflight_report": report.drop("address_ordinal")}
 
     rest = pending.join(sent_first.select(enrich.KEY), enrich.KEY, "left_anti")
-    assigned = storage.store_stage(enrich.batch_assign(rest, settings.batch_size), f"{folder}/requests")
+    assigned = _stored_once(enrich.batch_assign(rest, settings.batch_size), f"{folder}/requests")
     requests = enrich.request_lines(assigned).join(assigned.select("address_id", "address_ordinal"), "address_id")
-    main = lookup_calls.store_replies(lookup_calls.batch_lookup(requests, **call), f"{folder}/replies")
+    # One folder per batch, so that sending a batch reads no other.
+    requests = _stored_once(requests, f"{folder}/request_lines", "batch_no")
+    main = lookup_calls.send_batches(requests, f"{folder}/replies", **call)
     parts.append(main)
 
     replies = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     failed = lookup_calls.failed_batch_keys(assigned, main)
     new = _new_answers(pending, enrich.reply_parse(replies), failed)
-    lookup = storage.store_stage(
+    lookup = _stored_once(
         cache.select(*enrich.LOOKUP_COLUMNS, F.lit("cached").alias("origin")).unionByName(
             new.withColumn("origin", F.lit("new"))),
         f"{folder}/lookup",
     )
-    enriched = storage.store_stage(enrich.attach_lookup(payments, lookup), f"{folder}/enriched")
-    audit_path = storage.audit_csv(enrich.geocode_audit(enriched, lookup), f"{folder}/geocode_audit.csv", "NA")
+    enriched = _stored_once(enrich.attach_lookup(payments, lookup), f"{folder}/enriched")
+    audit_path = f"{folder}/geocode_audit.csv"
+    if not storage.path_exists(spark, audit_path):
+        storage.audit_csv(enrich.geocode_audit(enriched, lookup), audit_path, "NA")
     return {
         "replies": replies,
         "batch_failures": enrich.batch_failures(replies),

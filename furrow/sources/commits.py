@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _file_system(spark: SparkSession, path: str):
@@ -54,7 +55,11 @@ def commit_batch(spark: SparkSession, root: str, batch: str, write: Callable[[st
     return True
 
 
-def read_committed(spark: SparkSession, root: str) -> DataFrame | None:
-    """The rows of all committed batches, or None before the first commit."""
+def read_committed(spark: SparkSession, root: str, schema: StructType | None = None) -> DataFrame | None:
+    """The rows of all committed batches, or None before the first commit.
+
+    ``schema`` is needed for a partitioned batch that may have no rows.
+    """
     folders = sorted(committed_folders(spark, root).values())
-    return spark.read.parquet(*folders) if folders else None
+    reader = spark.read.schema(schema) if schema else spark.read
+    return reader.parquet(*folders) if folders else None

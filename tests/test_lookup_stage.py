@@ -115,3 +115,24 @@ def test_failed_preflight_stops_the_run(spark, tables_dir, scratch):
     with pytest.raises(DataCheckError, match="preflight"):
         lookups.run_lookup_stage(spark, tables_dir, canned_transport(log, fail_ids=frozenset({"ADDR_1"})),
                                  out_dir=f"{scratch}/run", refresh=True, settings=SETTINGS)
+
+
+def test_stopped_run_goes_on_and_sends_no_answered_address_twice(spark, tables_dir, scratch):
+    log = os.path.join(scratch, "log")
+    os.makedirs(log)
+    service = canned_transport(log)
+
+    def stopping(text: str):
+        if len(os.listdir(log)) >= 4:
+            os._exit(1)  # the worker dies, which stops the run
+        return service(text)
+
+    run = {"out_dir": f"{scratch}/run", "refresh": True, "settings": SETTINGS}
+    with pytest.raises(Exception):
+        lookups.run_lookup_stage(spark, tables_dir, stopping, **run)
+    answered = set(os.listdir(log))
+    assert len(answered) >= 4
+    done = lookups.run_lookup_stage(spark, tables_dir, service, **run)
+    assert all(name.endswith(".0") for name in os.listdir(log))  # no batch was sent a second time
+    assert answered < set(os.listdir(log))
+    assert done["enriched"].count() == read_table(spark, tables_dir, "farm_payments").count()
