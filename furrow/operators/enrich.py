@@ -292,7 +292,8 @@ def resolve_lookup(cache: DataFrame, answers_lookup: DataFrame) -> DataFrame:
         answers_lookup.select(*LOOKUP_COLUMNS, F.lit(1).alias("_priority"))
     )
     best = both.groupBy(KEY).agg(F.min_by(F.struct(*LOOKUP_COLUMNS[1:]), F.col("_priority")).alias("r"))
-    return best.select(KEY, "r.*")
+    # Stored, so that the join with the payments shuffles both sides and can split a hot address.
+    return best.select(KEY, "r.*").checkpoint()
 
 
 def attach_lookup(payments: DataFrame, lookup: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.states import full_address_key, state_name
-from furrow.functions.text import clean_text
 from furrow.operators.ordering import dense_ids
 
 
@@ -65,8 +64,13 @@ def loan_request_batches(keyed: DataFrame, size: int = 1000, roles: tuple[Role,
     per_role = role_keys(keyed, roles, id_col).filter(F.col("address_key").isNotNull())
     firsts = per_role.groupBy("address_key").agg(
         F.min(F.struct("role_no", id_col)).alias("_first")
-    ).select("address_key", (F.col("_first.role_no") * F.lit(1 << 40) + F.col(f"_first.{id_col}")).alias("_order"))
-    numbered = dense_ids(firsts, "_order", "request_no")
+    ).select("address_key", "_first.*").checkpoint()
+    numbered, before = firsts.limit(0).withColumn("request_no", F.lit(0).cast("long")), 0
+    for i in range(len(roles)):
+        part = firsts.filter(F.col("role_no") == i)
+        numbered = numbered.unionByName(
+            dense_ids(part, id_col, "request_no").withColumn("request_no", F.col("request_no") + F.lit(before)))
+        before += part.count()
     return numbered.select(
         "address_key", "request_no", F.ceil(F.col("request_no") / F.lit(size)).cast("int").alias("batch_no")
     )
@@ -75,9 +79,12 @@ def loan_request_batches(keyed: DataFrame, size: int = 1000, roles: tuple[Role,
 def attach_role_answers(keyed: DataFrame, answers: DataFrame, roles: tuple[Role, ...] = DEFAULT_ROLES) -> DataFrame:
     """Per role, coordinates (and for tract roles the tract) from ``answers`` keyed by input address.
 
-    ``answers`` has one row per input address; it is joined once per role.
+    ``answers`` has one row per input address; it is joined once per role. It
+    is stored first, so that the joins shuffle both sides and can split a hot
+    address (one lender may hold half of the loans).
     """
     out = keyed
+    answers = answers.checkpoint()
     for r in roles:
         cols = [F.col("input_address").alias(f"{r.prefix}address_key"),
                 F.col("latitude").alias(f"{r.prefix}latitude"), F.col("longitude").alias(f"{r.prefix}longitude")]
@@ -121,7 +128,7 @@ def unmatched_review(
         placed = F.col(f"{r.prefix}latitude").isNotNull() & F.col(f"{r.prefix}longitude").isNotNull()
         if r.wants_tract:
             placed = placed & F.col(f"{r.prefix}census_tract").isNotNull()
-        raw = F.concat_ws(", ", *[F.coalesce(clean_text(c), F.lit("")) for c in (r.street, r.city, r.state, r.zip)])
+        raw = F.concat_ws(", ", *[F.coalesce(F.col(c), F.lit("")) for c in (r.street, r.city, r.state, r.zip)])
         parts.append(
             enriched.filter(~placed).select(
                 F.lit(r.name).alias("role"),

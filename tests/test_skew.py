@@ -1,43 +1,38 @@
-"""A lookup join where one address holds a third of the payments is split across tasks."""
+"""The real enrichment jobs split an address that a large part of the rows share across tasks."""
 
 from __future__ import annotations
 
-from furrow.operators import enrich
+import pytest
 
+from furrow.plans import payments, places
 
-def test_hot_key_join_is_split_and_keeps_every_row(spark):
-    conf = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.enabled": "true",
-        "spark.sql.adaptive.skewJoin.enabled": "true",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "16",
-    }
-    saved = {k: spark.conf.get(k, None) for k in conf}
-    for k, v in conf.items():
+SMALL_PARTITIONS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    # equal addresses compress well, so the hot partition is little larger in bytes than in these few rows
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.0",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "16",
+}
+
+
+@pytest.mark.parametrize(("job", "table", "key"), [
+    (payments.geocode_enrich, "farm_payments", "source_row"),
+    (places.loan_geocode_enrich, "sba_loans", "loan_id"),
+])
+def test_hot_address_is_split_and_every_row_kept(spark, tables_dir, job, table, key):
+    saved = {k: spark.conf.get(k, None) for k in SMALL_PARTITIONS}
+    for k, v in SMALL_PARTITIONS.items():
         spark.conf.set(k, v)
     try:
-        n = 30_000
-        payments = spark.range(n).selectExpr(
-            "id AS source_row",
-            "CASE WHEN id % 3 = 0 THEN 'HOT KEY' ELSE concat('KEY ', CAST(id % 5000 AS STRING)) END AS address_geocode_key",
-            "concat('street ', CAST(id AS STRING)) AS address_street",
-        )
-        lookup = spark.range(5000).selectExpr(
-            "concat('KEY ', CAST(id AS STRING)) AS address_geocode_key", "'matched' AS geocode_status",
-            "'Exact' AS geocode_match_type", "'x' AS census_matched_address", "41.0 AS address_latitude",
-            "-93.0 AS address_longitude", "'19153020101' AS census_tract",
-        ).unionByName(spark.createDataFrame(
-            [("HOT KEY", "matched", "Exact", "x", 41.0, -93.0, "19153020102")],
-            "address_geocode_key string, geocode_status string, geocode_match_type string, "
-            "census_matched_address string, address_latitude double, address_longitude double, census_tract string"))
-        joined = enrich.attach_lookup(payments, lookup)
+        joined = job(spark, tables_dir)
         rows = joined.collect()
-        assert len(rows) == n and len({r.source_row for r in rows}) == n
-        assert sum(r.census_tract == "19153020102" for r in rows) == (n + 2) // 3
+        expected = spark.read.parquet(f"{tables_dir}/{table}.parquet").count()
+        assert len(rows) == expected == len({r[key] for r in rows})
         plan = joined._jdf.queryExecution().executedPlan().toString()
         assert "isFinalPlan=true" in plan and "skew=true" in plan
     finally:
