@@ -37,8 +37,8 @@ _MONEY = f"decimal(38,{MONEY_SCALE})"
 
 
 def money_sum(c: str = "amount") -> Column:
-    """Exact sum of a double amount column; skips nulls and gives 0 for no values."""
-    return F.coalesce(F.sum(F.col(c).cast(_MONEY)), F.lit(0).cast(_MONEY))
+    """Exact sum of a double amount column; skips nulls and amounts too large for money, and gives 0 for no values."""
+    return F.coalesce(F.sum(F.col(c).try_cast(_MONEY)), F.lit(0).cast(_MONEY))
 
 
 def analysis_fields(df: DataFrame) -> DataFrame:

@@ -66,6 +66,8 @@ def staged_payments(spark: SparkSession, tables_dir: str, out_dir: str | None =
     overrides = read_table(spark, tables_dir, "payee_overrides")
     storage.store_stage(classify.classify_payees(enriched, overrides), paths["classified"])
     classified = storage.load_stage(spark, paths["classified"], "classified")
+    checks.assert_ok(checks.null_checks(classified.withColumn("payment_year", F.year("payment_date"))),
+                     "classified payments null check")
     return classified.select("source_row", *[c for c in classified.columns if c != "source_row"])
 
 
@@ -105,9 +107,10 @@ def store_loan_outputs(spark: SparkSession, tables_dir: str, out_dir: str | None
     replies. Returns the manifest of the written tables.
     """
     folder = _folder(spark, out_dir, "loans")
+    # The review grows with the loans, so it is a folder of CSV parts.
     paths = {"enriched_loans": f"{folder}/enriched_loans", "unmatched_review": f"{folder}/unmatched_review.csv"}
     places.enriched_loans(spark, tables_dir).write.mode("errorifexists").parquet(paths["enriched_loans"])
-    storage.audit_csv(places.unmatched_review(spark, tables_dir), paths["unmatched_review"], null_token="NA")
+    storage.csv_parts(places.unmatched_review(spark, tables_dir), paths["unmatched_review"], null_token="NA")
     return storage.manifest(spark, paths)
 
 
@@ -140,4 +143,5 @@ def export_audits(spark: SparkSession, tables_dir: str, out_dir: str | None = No
     }
     paths = {name: storage.audit_csv(df, f"{folder}/{name}.csv", AUDIT_NULL_TOKENS[name])
              for name, df in tables.items()}
+    checks.assert_ok(tables["reconcile_totals"], "reconciled totals (see the exported file)")
     return storage.manifest(spark, paths, "csv", header="true", escape='"')

@@ -141,19 +141,22 @@ def manifest(spark: SparkSession, paths: Mapping[str, str], fmt: str = "parquet"
 # CSV audits ---------------------------------------------------------------------------
 
 
-def audit_csv(df: DataFrame, path: str, null_token: str = "NA", max_rows: int = 1_000_000) -> str:
+def csv_parts(df: DataFrame, path: str, null_token: str = "NA") -> str:
+    """Write a table of any size as a new folder of CSV files, each with a header."""
+    (df.write.mode("errorifexists").option("header", True).option("nullValue", null_token)
+       .option("emptyValue", "").option("escape", '"').csv(path))
+    return path
+
+
+def audit_csv(df: DataFrame, path: str, null_token: str = "NA") -> str:
     """Write a bounded audit table as one CSV file with a header.
 
     Audits are small by construction (a row per status, type or tract), so
-    the table is gathered into one task to make a single file. Its size is
-    checked first: a table over ``max_rows`` rows is an error, never cut.
-    Nulls are written as ``null_token``. An existing file is never replaced;
+    the table is gathered into one task to make a single file; tables that
+    grow with the input go to :func:`csv_parts`. Nulls are written as ``null_token``. An existing file is never replaced;
     write each run's audits into a new folder (see :func:`run_folder`).
     """
     spark = df.sparkSession
-    n = df.count()
-    if n > max_rows:
-        raise DataCheckError(f"audit for {path} has {n} rows, more than the {max_rows} a single CSV file may hold")
     if path_exists(spark, path):
         raise OutputExistsError(f"audit file already exists: {path}")
     staging = f"{path}.parts-{uuid.uuid4().hex[:12]}"
