@@ -248,13 +248,11 @@ def personal_data_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts per kind of pattern, a digest of the patterns' spans, and all spans of every document."""
     marked = mark_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     spans = F.col("personal")
+    count = lambda kind: F.size(F.filter(spans, lambda s: s["kind"] == kind))
     spelled = lambda x: F.array_join(F.transform(x, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
     return marked.select("doc_id", "personal").select(
         "doc_id",
-        *[
-            F.size(F.filter(spans, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-            for kind in PATTERN_KINDS
-        ],
+        *[count(kind).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS],
         F.sha2(spelled(F.filter(spans, lambda s: s["kind"].isin(*PATTERN_KINDS))), 256).alias("base_sha256"),
         spelled(spans).alias("spans"),
     )
