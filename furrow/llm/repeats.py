@@ -24,6 +24,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -35,6 +36,17 @@ ANCHOR_WORDS = 6
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2^64
 
 
+def _packed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """Compressed texts: two joins shuffle every text, and this halves what they move."""
+    packer = zstandard.ZstdCompressor(level=1)
+    for texts in batches:
+        yield pa.array([packer.compress((t.as_py() or "").encode()) for t in texts], pa.binary())
+
+
+def _packed_words(text: pa.Scalar) -> list[bytes]:
+    return zstandard.ZstdDecompressor().decompress(text.as_py()).split()
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     factors = np.full(n + 1, base, np.uint64)
     factors[0] = 1
@@ -128,7 +140,7 @@ def _windows(length: int, size: int):
         for batch in batches:
             parts = []
             for key, text, found in zip(*(batch.column(i) for i in range(3)), strict=True):
-                words = split_words(text.as_py())
+                words = _packed_words(text)
                 last = len(words) - length
                 if last < 0:
                     continue
@@ -174,7 +186,8 @@ def repeated_passages(
         .agg(F.collect_list(F.struct("at", (F.col("known") | F.col("copy")).alias("known"))).alias("found"))
     )
     windows = (
-        texts.join(seeds, "key")
+        texts.select("key", F.arrow_udf(_packed, "binary")("text").alias("text"))
+        .join(seeds, "key")
         .select("key", "text", "found")
         .mapInArrow(_windows(length, anchor), "window long, key long, start int, stop int, known boolean")
     )
@@ -191,7 +204,7 @@ def _without_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     for batch in batches:
         rows = []
         for key, text, ranges in zip(*(batch.column(i) for i in range(3)), strict=True):
-            words = split_words(text.as_py())
+            words = _packed_words(text)
             kept, at = [], 0
             found = ranges.as_py() or []
             start, stop = (np.array([r[side] for r in found], np.int64) for side in ("start", "stop"))
@@ -221,7 +234,7 @@ def remove_repeats(
     columns are ignored.
     """
     found = repeated_passages(docs, key, text, length, anchor)
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.arrow_udf(_packed, "binary")(F.col(text)).alias("text"))
     joined = rows.join(found.select(F.col(key).alias("key"), "ranges"), "key", "left").select("key", "text", "ranges")
     return joined.mapInArrow(
         _without_ranges, "key long, n_words long, n_removed long, kept_text string, passages array<array<int>>"
