@@ -10,6 +10,7 @@ table, so it never shuffles the payments when the override table is small.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -28,10 +29,10 @@ def _words(*keywords: str) -> str:
 # Keyword families, matched as whole words on the clean upper-case name.
 FAMILY_PATTERNS: dict[str, str] = {
     "government": _words("FARM SERVICE AGENCY", "USDA", "COMMODITY CREDIT", "CCC", "FSA"),
-    "bank": _words("BANK", "BANCORP BANK", "NATIONAL ASSOCIATION"),
+    "bank": _words("BANK", "NATIONAL ASSOCIATION"),
     "credit": _words("CREDIT UNION", "FARM CREDIT", "PRODUCTION CREDIT", "ACA", "PCA", "FCS"),
     "finance": _words("FINANCE"),
-    "trust": _words("TRUST", "REVOCABLE TRUST", "LIVING TRUST", "FAMILY TRUST"),
+    "trust": _words("TRUST"),
     "farm": _words("FARM", "FARMS", "RANCH", "DAIRY", "CATTLE", "ANGUS", "LIVESTOCK", "FEEDERS"),
     "suffix": _words("LLC", "INC", "LTD", "LP", "LLP", "CORP", "CORPORATION", "COMPANY"),
     "organization": _words(
@@ -42,6 +43,9 @@ FAMILY_PATTERNS: dict[str, str] = {
     "compact": r"^[A-Z][A-Z&.-]{3,}$",
 }
 
+# Every word of the keywords above.
+KEYWORDS = tuple(sorted({w for p in FAMILY_PATTERNS.values() for w in re.findall(r"\b[A-Z]{2,}\b", p.replace(r"\b", " "))}))
+
 # Families counted by rule_overlap_count; bank, credit and finance count once together.
 OVERLAP_GROUPS: list[tuple[str, ...]] = [
     ("government",),

@@ -143,9 +143,9 @@ def lookup_cache(
 
     Keeps rows whose status is in ``keep_statuses`` (drop ``no_match`` to
     retry those addresses) and, per key, the row with the latest
-    ``cached_at``. When two differing rows share the latest time, the one
-    with the greatest payload wins, so filled fields beat nulls and the
-    choice never depends on partitioning. A table without the lookup
+    ``cached_at``. When two differing rows share the latest time, a match
+    beats a miss and then the greatest payload wins, so filled fields beat
+    nulls and the choice never depends on partitioning. A table without the lookup
     columns, or ``refresh=True``, gives an empty cache. With
     ``require_coordinates`` only answers that carry both coordinates are
     reused, so every other address is looked up again.
@@ -157,7 +157,7 @@ def lookup_cache(
         kept = kept.filter(F.col("address_latitude").isNotNull() & F.col("address_longitude").isNotNull())
     order = F.col("cached_at") if "cached_at" in previous.columns else F.lit(None)
     latest = kept.groupBy(KEY).agg(
-        F.max_by(F.struct(*LOOKUP_COLUMNS[1:]), F.struct(order, *LOOKUP_COLUMNS[1:])).alias("r")
+        F.max_by(F.struct(*LOOKUP_COLUMNS[1:]), F.struct(order, F.col("geocode_status") == "matched", *PAYLOAD_COLUMNS)).alias("r")
     )
     return latest.select(KEY, "r.*")
 
@@ -264,6 +264,22 @@ def batch_failures(replies: DataFrame) -> DataFrame:
     )
 
 
+def failed_requests(requests: DataFrame, replies: DataFrame, request_set: str) -> DataFrame:
+    """Addresses of ``request_set`` none of whose request batches succeeded: ``input_address``.
+
+    A request names the last reply of its batch (``last_reply_id``); the batch
+    succeeded if that reply is there and usable.
+    """
+    good = replies.filter(successful_replies(replies)).select(F.col("reply_id").alias("last_reply_id"), F.lit(True).alias("_ok"))
+    sent = requests.filter(F.col("request_set") == request_set).join(good, "last_reply_id", "left")
+    return (
+        sent.groupBy("input_address")
+        .agg(F.count("_ok").alias("_ok"))
+        .filter(F.col("_ok") == 0)
+        .select("input_address")
+    )
+
+
 # Lookup table and join back ---------------------------------------------------
 
 
@@ -296,6 +312,15 @@ def resolve_lookup(cache: DataFrame, answers_lookup: DataFrame) -> DataFrame:
     return best.select(KEY, "r.*").checkpoint()
 
 
+def row_status() -> Column:
+    """The status of a row after its join with the lookup table, never null."""
+    return (
+        F.when(F.col(KEY).isNull(), "invalid_address")
+        .when(F.col("geocode_status").isNull(), "no_match")
+        .otherwise(F.col("geocode_status"))
+    )
+
+
 def attach_lookup(payments: DataFrame, lookup: DataFrame, max_broadcast_rows: int | None = None) -> DataFrame:
     """Left-join answers to payments and resolve the status of every row.
 
@@ -311,11 +336,7 @@ def attach_lookup(payments: DataFrame, lookup: DataFrame, max_broadcast_rows: in
         right = broadcast_if_small(right, max_broadcast_rows)
     existing = [c for c in LOOKUP_COLUMNS[1:] if c in payments.columns]
     joined = payments.drop(*existing).join(right, KEY, "left")
-    status = (
-        F.when(F.col(KEY).isNull(), "invalid_address")
-        .when(F.col("geocode_status").isNull(), "no_match")
-        .otherwise(F.col("geocode_status"))
-    )
+    status = row_status()
     matched = status == "matched"
     resolved = {"geocode_status": status}
     resolved.update({c: F.when(matched, F.col(c)) for c in PAYLOAD_COLUMNS})
@@ -360,9 +381,3 @@ def geocode_audit(enriched: DataFrame, lookup: DataFrame) -> DataFrame:
         "po_box_rows", "po_box_matched_rows", "po_box_no_match_rows", "po_box_share_of_no_match_rows",
     ]
     return audit.select(*order)
-
-
-def with_run_info(audit: DataFrame, run_timestamp_utc: str, note: str) -> DataFrame:
-    """Prefix an audit with the run time and append a fixed note, both given by the caller."""
-    return audit.select(F.lit(run_timestamp_utc).alias("run_timestamp_utc"), "*", F.lit(note).alias("po_box_note"))
-

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from furrow.functions.states import full_address_key, state_name
-from furrow.operators.ordering import dense_ids
 
 
 @dataclass(frozen=True)
@@ -45,37 +44,6 @@ def loan_address_keys(loans: DataFrame, roles: tuple[Role, ...] = DEFAULT_ROLES)
     return loans.withColumns(cols)
 
 
-def role_keys(keyed: DataFrame, roles: tuple[Role, ...] = DEFAULT_ROLES, id_col: str = "loan_id") -> DataFrame:
-    """One row per (loan, role) with the role's key; roles are numbered in ``roles`` order."""
-    parts = F.array(
-        *[F.struct(F.lit(i).alias("role_no"), F.lit(r.name).alias("role"),
-                   F.col(f"{r.prefix}address_key").alias("address_key")) for i, r in enumerate(roles)]
-    )
-    return keyed.select(id_col, F.inline(parts))
-
-
-def loan_request_batches(keyed: DataFrame, size: int = 1000, roles: tuple[Role, ...] = DEFAULT_ROLES,
-                         id_col: str = "loan_id") -> DataFrame:
-    """Distinct non-null keys numbered for the request file and cut into batches.
-
-    Keys are numbered role by role (borrowers first), each role in loan
-    order, by first appearance; ``batch_no`` = ceiling(number / size).
-    """
-    per_role = role_keys(keyed, roles, id_col).filter(F.col("address_key").isNotNull())
-    firsts = per_role.groupBy("address_key").agg(
-        F.min(F.struct("role_no", id_col)).alias("_first")
-    ).select("address_key", "_first.*").checkpoint()
-    numbered, before = firsts.limit(0).withColumn("request_no", F.lit(0).cast("long")), 0
-    for i in range(len(roles)):
-        part = firsts.filter(F.col("role_no") == i)
-        numbered = numbered.unionByName(
-            dense_ids(part, id_col, "request_no").withColumn("request_no", F.col("request_no") + F.lit(before)))
-        before += part.count()
-    return numbered.select(
-        "address_key", "request_no", F.ceil(F.col("request_no") / F.lit(size)).cast("int").alias("batch_no")
-    )
-
-
 def attach_role_answers(keyed: DataFrame, answers: DataFrame, roles: tuple[Role, ...] = DEFAULT_ROLES) -> DataFrame:
     """Per role, coordinates (and for tract roles the tract) from ``answers`` keyed by input address.
 
@@ -111,16 +79,16 @@ def role_match_summary(enriched: DataFrame) -> DataFrame:
 def unmatched_review(
     enriched: DataFrame,
     any_answers: DataFrame,
-    failed_keys: DataFrame,
+    failed: DataFrame,
     roles: tuple[Role, ...] = DEFAULT_ROLES,
 ) -> DataFrame:
     """Distinct (role, address text, reason) for addresses that could not be placed.
 
     A role needing a tract is unplaced without both coordinates or a tract;
-    other roles without both coordinates. The reason is the missing key, a
-    failed request batch, no answer line, or the answer's status in lower
-    case. ``any_answers`` holds the latest line per input address whatever
-    its status; ``failed_keys`` the keys whose request batch never succeeded.
+    other roles without both coordinates. The reason is the missing key, the
+    answer's status in lower case, a failed request batch, or no answer line.
+    ``any_answers`` holds the latest line per input address whatever its
+    status; ``failed`` the addresses none of whose request batches succeeded.
     """
     parts = []
     for r in roles:
@@ -141,12 +109,12 @@ def unmatched_review(
         stacked = stacked.unionByName(p)
     distinct = stacked.distinct()
     statuses = any_answers.select(F.col("input_address").alias("address_key"), F.col("match_status"))
-    failed = failed_keys.select("address_key", F.lit(True).alias("_failed"))
+    failed = failed.select(F.col("input_address").alias("address_key"), F.lit(True).alias("_failed"))
     joined = distinct.join(statuses, "address_key", "left").join(failed, "address_key", "left")
     reason = (
         F.when(F.col("address_key").isNull(), MISSING_KEY_REASON)
-        .when(F.coalesce(F.col("_failed"), F.lit(False)), "batch_request_failed")
-        .when(F.col("match_status").isNull(), "no_response")
-        .otherwise(F.lower("match_status"))
+        .when(F.col("match_status").isNotNull(), F.lower("match_status"))
+        .when(F.col("_failed"), "batch_request_failed")
+        .otherwise("no_response")
     )
     return joined.select("role", "address_text", reason.alias("reason")).distinct()

@@ -54,7 +54,7 @@ def _new_answers(pending: DataFrame, parsed: DataFrame, failed: DataFrame) -> Da
     return joined.withColumn("geocode_status", status).select(*enrich.LOOKUP_COLUMNS)
 
 
-def _stored_once(df: DataFrame, root: str, *partition_by: str) -> DataFrame:
+def stored_once(df: DataFrame, root: str, *partition_by: str) -> DataFrame:
     """``df`` read back from ``root``, where the first finished attempt to store it counts."""
     commit_batch(df.sparkSession, root, "all", lambda folder: df.write.partitionBy(*partition_by).parquet(folder))
     return read_committed(df.sparkSession, root, df.schema)
@@ -96,7 +96,7 @@ def run_lookup_stage(
         return {"batch_plan": enrich.batch_plan(enrich.batch_assign(pending, settings.batch_size))}
 
     folder = (out_dir or storage.run_folder(scratch_dir(spark), "lookup-stage")).rstrip("/")
-    pending = _stored_once(pending, f"{folder}/pending")
+    pending = stored_once(pending, f"{folder}/pending")
     call = {"transport": transport, "attempts": settings.attempts, "wait_seconds": settings.wait_seconds,
             "max_concurrent": settings.max_concurrent}
 
@@ -105,7 +105,7 @@ def run_lookup_stage(
     if not skip_preflight:
         sample = enrich.preflight_sample(pending, settings.preflight_size).withColumn("batch_no", F.lit(0).cast("long"))
         lines = enrich.request_lines(sample).join(sample.select("address_id", "address_ordinal"), "address_id")
-        pre = lookup_calls.send_batches(_stored_once(lines, f"{folder}/preflight_requests"),
+        pre = lookup_calls.send_batches(stored_once(lines, f"{folder}/preflight_requests"),
                                         f"{folder}/preflight_replies", **call)
         if pre.limit(1).count() and enrich.batch_failures(pre).limit(1).count():
             raise DataCheckError("the preflight batch failed on every attempt; the run is stopped")
@@ -117,22 +117,22 @@ def run_lookup_stage(
             return {"preflight_report": report.drop("address_ordinal")}
 
     rest = pending.join(sent_first.select(enrich.KEY), enrich.KEY, "left_anti")
-    assigned = _stored_once(enrich.batch_assign(rest, settings.batch_size), f"{folder}/requests")
+    assigned = stored_once(enrich.batch_assign(rest, settings.batch_size), f"{folder}/requests")
     requests = enrich.request_lines(assigned).join(assigned.select("address_id", "address_ordinal"), "address_id")
     # One folder per batch, so that sending a batch reads no other.
-    requests = _stored_once(requests, f"{folder}/request_lines", "batch_no")
+    requests = stored_once(requests, f"{folder}/request_lines", "batch_no")
     main = lookup_calls.send_batches(requests, f"{folder}/replies", **call)
     parts.append(main)
 
     replies = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     failed = lookup_calls.failed_batch_keys(assigned, main)
     new = _new_answers(pending, enrich.reply_parse(replies), failed)
-    lookup = _stored_once(
+    lookup = stored_once(
         cache.select(*enrich.LOOKUP_COLUMNS, F.lit("cached").alias("origin")).unionByName(
             new.withColumn("origin", F.lit("new"))),
         f"{folder}/lookup",
     )
-    enriched = _stored_once(enrich.attach_lookup(payments, lookup), f"{folder}/enriched")
+    enriched = stored_once(enrich.attach_lookup(payments, lookup), f"{folder}/enriched")
     audit_path = f"{folder}/geocode_audit.csv"
     if not storage.path_exists(spark, audit_path):
         storage.audit_csv(enrich.geocode_audit(enriched, lookup), audit_path, "NA")

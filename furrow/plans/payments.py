@@ -39,10 +39,14 @@ def reply_lookup(spark: SparkSession, tables_dir: str, request_set: str = "payme
     return enrich.answers_as_lookup(enrich.latest_answers(parsed_replies(spark, tables_dir), request_set))
 
 
+def resolved_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One answer per address key: cache first, then stored replies."""
+    return enrich.resolve_lookup(cached_lookup(spark, tables_dir), reply_lookup(spark, tables_dir))
+
+
 def enriched_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payments with the lookup outcome of their address: cache first, then stored replies."""
-    lookup = enrich.resolve_lookup(cached_lookup(spark, tables_dir), reply_lookup(spark, tables_dir))
-    return enrich.attach_lookup(ingested_payments(spark, tables_dir), lookup)
+    return enrich.attach_lookup(ingested_payments(spark, tables_dir), resolved_lookup(spark, tables_dir))
 
 
 def classified_payments(spark: SparkSession, tables_dir: str, base: DataFrame | None = None) -> DataFrame:

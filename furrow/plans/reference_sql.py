@@ -172,7 +172,7 @@ cache AS (
   SELECT * EXCLUDE (rn) FROM (
     SELECT address_geocode_key, geocode_status, geocode_match_type, census_matched_address, address_latitude,
            address_longitude, census_tract,
-           row_number() OVER (PARTITION BY address_geocode_key ORDER BY cached_at DESC, geocode_status DESC NULLS LAST,
+           row_number() OVER (PARTITION BY address_geocode_key ORDER BY cached_at DESC, geocode_status,
              geocode_match_type DESC NULLS LAST, census_matched_address DESC NULLS LAST,
              address_latitude DESC NULLS LAST, address_longitude DESC NULLS LAST, census_tract DESC NULLS LAST) AS rn
     FROM geocode_cache WHERE geocode_status IN ('matched', 'no_match')
@@ -785,6 +785,83 @@ SELECT payment_year, max(n) AS n_payees, CAST(sum(amount) AS DOUBLE) AS total_am
 FROM ranked GROUP BY payment_year"""
 
 
+# Research tables ----------------------------------------------------------------------
+
+TRACT_YEAR_PANEL = _with(*_ENRICH_CTES) + f""",
+panel AS (
+  SELECT {_pad("CAST(tract_fips AS VARCHAR)", 11)} AS census_tract, panel_year, bool_or(coalesce(treated, false)) AS treated
+  FROM tract_panel GROUP BY 1, 2
+),
+starts AS (SELECT census_tract, min(panel_year) AS first_year FROM panel WHERE treated GROUP BY 1)
+SELECT p.census_tract, p.panel_year, p.treated, s.first_year AS first_treated_year,
+       p.panel_year - s.first_year AS years_since_treatment, count(e.source_row) AS payment_count,
+       count(DISTINCT upper(e.formatted_payee_name)) AS payee_count,
+       CAST(coalesce(sum(CAST(e.amount AS DECIMAL(38, 2))), 0) AS DOUBLE) AS total_amount
+FROM panel p LEFT JOIN starts s ON p.census_tract = s.census_tract
+LEFT JOIN enriched e ON e.census_tract = p.census_tract AND year(e.payment_date) = p.panel_year
+GROUP BY 1, 2, 3, 4, 5"""
+
+TRACT_AMOUNTS_ALLOCATED = _with(*_ENRICH_CTES) + f""",
+paid AS (
+  SELECT {_pad("state_fsa_code", 2)} || '-' || {_pad("county_fsa_code", 3)} AS county,
+         nullif(census_tract, '00000000000') AS tract, coalesce(amount, 0) AS amount
+  FROM enriched
+),
+rows_by_tract AS (
+  SELECT county, tract, count(*) / sum(count(*)) OVER (PARTITION BY county) AS share
+  FROM paid WHERE county IS NOT NULL AND tract IS NOT NULL GROUP BY 1, 2
+),
+moved AS (
+  SELECT r.tract, sum(p.amount * coalesce(r.share, 1)) AS amount
+  FROM paid p LEFT JOIN rows_by_tract r ON p.county = r.county WHERE p.tract IS NULL GROUP BY 1
+),
+tracts AS (
+  SELECT tract, CAST(sum(CAST(amount AS DECIMAL(38, 2))) AS DOUBLE) AS placed FROM paid WHERE tract IS NOT NULL GROUP BY 1
+  UNION ALL SELECT NULL, 0
+)
+SELECT t.tract AS census_tract, t.placed AS placed_amount, coalesce(m.amount, 0) AS allocated_amount,
+       t.placed + coalesce(m.amount, 0) AS total_amount
+FROM tracts t LEFT JOIN moved m ON t.tract IS NOT DISTINCT FROM m.tract"""
+
+PAYEE_DRILLDOWN = _with(*_ENRICH_CTES) + """
+SELECT formatted_payee_name, state_fsa_name, county_fsa_name, address_geocode_key, geocode_status,
+       count(*) AS payment_count, CAST(coalesce(sum(CAST(amount AS DECIMAL(38, 2))), 0) AS DOUBLE) AS total_amount
+FROM enriched GROUP BY 1, 2, 3, 4, 5"""
+
+LOAN_LOOKUP_RUN = _with(_LOAN_KEYS, _REPLY_LINES.replace("geocoder_replies", "loan_replies")) + """,
+addresses AS (
+  SELECT 'borrower' AS role, borr_address_key AS address_text FROM loan_keys WHERE borr_address_key IS NOT NULL
+  UNION SELECT 'bank', bank_address_key FROM loan_keys WHERE bank_address_key IS NOT NULL
+),
+cached AS (
+  SELECT * FROM loan_cache WHERE latitude IS NOT NULL AND longitude IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY role, address_text ORDER BY cached_at DESC, latitude DESC, longitude DESC,
+                             census_tract DESC NULLS LAST) = 1
+),
+sent AS (
+  SELECT * FROM lookup_requests
+  QUALIFY row_number() OVER (PARTITION BY request_set, input_address ORDER BY last_reply_id DESC, request_id DESC) = 1
+),
+outcome AS (
+  SELECT a.role, a.address_text,
+         CASE WHEN c.role IS NOT NULL THEN 'cached' WHEN s.request_id IS NULL THEN 'no_response'
+              WHEN g.reply_id IS NULL THEN 'batch_request_failed' WHEN p.request_id IS NULL THEN 'no_response'
+              ELSE p.geocode_status END AS reason,
+         c.latitude AS c_lat, c.longitude AS c_lon, c.census_tract AS c_tract,
+         p.latitude AS p_lat, p.longitude AS p_lon, p.census_tract AS p_tract
+  FROM addresses a
+  LEFT JOIN cached c ON a.role = c.role AND a.address_text = c.address_text
+  LEFT JOIN sent s ON a.role = s.request_set AND a.address_text = s.input_address
+  LEFT JOIN good_replies g ON s.last_reply_id = g.reply_id
+  LEFT JOIN parsed p ON s.last_reply_id = p.reply_id AND s.request_id = p.request_id
+)
+SELECT role, address_text, reason,
+       CASE reason WHEN 'cached' THEN c_lat WHEN 'matched' THEN p_lat END AS latitude,
+       CASE reason WHEN 'cached' THEN c_lon WHEN 'matched' THEN p_lon END AS longitude,
+       CASE WHEN role = 'borrower' THEN CASE reason WHEN 'cached' THEN c_tract WHEN 'matched' THEN p_tract END END AS census_tract
+FROM outcome"""
+
+
 def all_sql() -> dict[str, str]:
     """Reference SQL per job name, for the jobs whose result SQL can state."""
     names = [
@@ -799,6 +876,7 @@ def all_sql() -> dict[str, str]:
         "rule_overlap_counts", "payee_audit", "rule_hit_profile", "continental_tracts", "tract_layer",
         "map_coverage", "grid_bins", "coordinate_coverage", "ever_treated_tracts", "loan_address_keys",
         "loan_geocode_enrich", "role_match_summary", "payee_type_state_shares", "program_year_lag",
-        "treated_tract_payments", "payee_concentration",
+        "treated_tract_payments", "payee_concentration", "tract_year_panel", "tract_amounts_allocated",
+        "payee_drilldown", "loan_lookup_run",
     ]
     return {n: globals()[n.upper()] for n in names}

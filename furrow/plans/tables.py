@@ -2,7 +2,8 @@
 
 A run's folder holds ``farm_payments``, ``geocode_cache``,
 ``geocoder_replies``, ``payee_overrides``, ``tract_boundaries``,
-``tract_panel`` and ``sba_loans``, each as ``<name>.parquet``.
+``tract_panel``, ``sba_loans``, ``lookup_requests``, ``loan_replies`` and
+``loan_cache``, each as ``<name>.parquet``.
 """
 
 from __future__ import annotations

@@ -66,9 +66,12 @@ def test_lookup_cache_latest_row_and_payload_tie(spark):
         ("K3", "matched", "Exact", "K3", 40.0, -90.0, "19153020103", T0),
         ("K3", "matched", "Exact", "K3", 40.0, -90.0, "19153020103", T0),
         ("K4", "failed", None, None, None, None, None, T0),
+        ("K5", "no_match", None, None, None, None, None, T0),
+        ("K5", "matched", None, None, None, None, None, T0),
     ]
     cache = {r.address_geocode_key: r for r in enrich.lookup_cache(spark.createDataFrame(rows, schema)).collect()}
-    assert set(cache) == {"K1", "K2", "K3"}
+    assert set(cache) == {"K1", "K2", "K3", "K5"}
+    assert cache["K5"].geocode_status == "matched"
     assert cache["K1"].geocode_status == "matched"
     assert cache["K2"].census_tract == "19153020102"
     assert enrich.lookup_cache(spark.createDataFrame(rows, schema), refresh=True).count() == 0

@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
-
 from furrow.operators import enrich, loans
 
 T0 = dt.datetime(2021, 1, 1)
@@ -34,8 +32,6 @@ def test_roles_and_review_reasons(spark):
     assert keys[1] == ("1 Oak St, Ames, Iowa, 50010", "9 Bank Rd, Des Moines, Iowa, 50309")
     assert keys[3] == (None, None)
 
-    batches = {r.address_key: r.batch_no for r in loans.loan_request_batches(keyed, size=2).collect()}
-    assert batches["1 Oak St, Ames, Iowa, 50010"] == 1 and batches["4 Ash St, Ames, Iowa, 50010"] == 2
     body1 = "\n".join([line("L0_1", "1 Oak St, Ames, Iowa, 50010", "Match"),
                        line("L0_2", "2 Elm St, Ames, Iowa, 50010", "No_Match")])
     body3 = line("L0_5", "9 Bank Rd, Des Moines, Iowa, 50309", "Match", coords="-93.6,41.6")
@@ -51,10 +47,14 @@ def test_roles_and_review_reasons(spark):
     assert placed[1] == (41.0, "19153020101", 41.6)
     assert placed[2] == (None, None, 41.6)
 
-    failed = enrich.batch_failures(replies).select(F.col("batch_no").cast("int").alias("batch_no"))
-    failed_keys = loans.loan_request_batches(keyed, size=2).join(failed, "batch_no", "left_semi")
+    requests = spark.createDataFrame([
+        ("L0_4", "loans", "4 Ash St, Ames, Iowa, 50010", 4), ("L0_2", "loans", "2 Elm St, Ames, Iowa, 50010", 4),
+        ("L0_6", "loans", "8 Loan Ave, Omaha, Nebraska, 68102", 5), ("L0_7", "loans", "8 Loan Ave, Omaha, Nebraska, 68102", 4),
+        ("L0_8", "payments", "8 Loan Ave, Omaha, Nebraska, 68102", 4),
+    ], "request_id string, request_set string, input_address string, last_reply_id long")
+    failed = enrich.failed_requests(requests, replies, "loans")
     review = {(r.role, r.address_text): r.reason for r in loans.unmatched_review(
-        enriched, enrich.latest_answers(parsed, "loans"), failed_keys).collect()}
+        enriched, enrich.latest_answers(parsed, "loans"), failed).collect()}
     assert review == {
         ("borrower", "2 Elm St, Ames, Iowa, 50010"): "no_match",
         ("borrower", "3 Fir St, Juneau, AK, 99801"): loans.MISSING_KEY_REASON,
