@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from furrow.sources.storage import OutputExistsError
+
 
 def _file_system(spark: SparkSession, path: str):
     at = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -30,6 +32,14 @@ def committed_folders(spark: SparkSession, root: str) -> dict[str, str]:
     return {r["batch"]: r["folder"] for r in records}
 
 
+def committed_folder(spark: SparkSession, root: str, batch: str) -> str | None:
+    """The counting folder of one batch, or None; opens that batch's record only."""
+    fs, record = _file_system(spark, f"{root}/commits/{batch.encode().hex()}.json")
+    if not fs.exists(record):
+        return None
+    return json.loads(spark.read.text(record.toString()).first().value)["folder"]
+
+
 def commit_batch(spark: SparkSession, root: str, batch: str, write: Callable[[str], None]) -> bool:
     """Write a batch and commit it; False, with nothing written, if it is committed already.
 
@@ -63,3 +73,30 @@ def read_committed(spark: SparkSession, root: str, schema: StructType | None = N
     folders = sorted(committed_folders(spark, root).values())
     reader = spark.read.schema(schema) if schema else spark.read
     return reader.parquet(*folders) if folders else None
+
+
+def write_version(outputs: Mapping[str, DataFrame], root: str, overwrite: bool = False) -> str:
+    """Write named tables as a set under ``root``, which then is the current version; returns its folder.
+
+    Fails if ``root`` has a version already, unless ``overwrite`` is set. The
+    new version takes over at once when all its tables are written; readers of
+    the old one are not disturbed, and its files stay.
+    """
+    spark = next(iter(outputs.values())).sparkSession
+    versions = len(committed_folders(spark, root))
+    if versions and not overwrite:
+        raise OutputExistsError(f"{root} has outputs already; set overwrite to replace them")
+
+    def write(folder: str) -> None:
+        for name, table in outputs.items():
+            table.write.parquet(f"{folder}/{name}")
+
+    if not commit_batch(spark, root, str(versions + 1), write):
+        raise OutputExistsError(f"another run has written to {root} at the same time")
+    return current_version(spark, root)
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The folder of the version written last, or None."""
+    folders = committed_folders(spark, root)
+    return folders[max(folders, key=int)] if folders else None

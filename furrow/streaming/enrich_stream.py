@@ -7,21 +7,20 @@ so the cache is carried from batch to batch and from run to run.
 
 Restarts lose and repeat nothing, and nothing is ever deleted. Structured
 Streaming's checkpoint replays an unfinished batch with the same id. Each
-attempt of a batch writes to its own new folder, ``batch_id=N/attempt=...``,
-and readers take the first finished attempt (one with Spark's ``_SUCCESS``
-marker) of every batch. A replayed batch whose earlier attempt finished
-reuses it and writes nothing; one whose attempt broke off writes a new
-attempt. A batch reads only the answers of the batches before it, so every
-attempt of it finds the same pending keys and writes the same rows. Per batch the work is one anti-join of the
-batch's distinct keys against the lookup table, one join with the answer
-source for the pending keys, and one join of the batch with the answers it
-needs. None of it grows with the number of earlier batches beyond the
-lookup table, which holds one row per distinct address.
+attempt of a batch writes to a folder of its own, and a commit record decides
+once which attempt counts. A batch reads only the answers of the batches
+before it, so every attempt of it finds the same pending keys and writes the
+same rows.
+
+Per batch the work is one anti-join of the batch's distinct keys against the
+known answers, one join with the answer source for the pending keys, and one
+join of the batch with the answers it needs. Every ``SNAPSHOT_BATCHES`` batches
+the answers so far are merged into one table, so a batch opens a bounded
+number of folders however long the stream has run.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,10 +29,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from furrow.operators import enrich, ingest
 from furrow.operators.checks import DataCheckError
-from furrow.sources.storage import filesystem
+from furrow.sources.commits import commit_batch, committed_folder, read_committed
 
 KEY = enrich.KEY
 BATCH = "batch_id"
+SNAPSHOT_BATCHES = 50
 
 # Columns of the enriched stream output.
 OUTPUT_COLUMNS = [
@@ -57,72 +57,58 @@ def answers_lookup(answers: DataFrame) -> LookupFn:
     return lookup
 
 
-def finished_attempts(spark: SparkSession, table_dir: str) -> dict[int, str]:
-    """The first finished attempt folder of every batch of a per-batch table."""
-    fs, _ = filesystem(spark, table_dir)
-    jvm = spark.sparkContext._jvm
-    pattern = jvm.org.apache.hadoop.fs.Path(f"{table_dir.rstrip('/')}/{BATCH}=*/attempt=*/_SUCCESS")
-    chosen: dict[int, str] = {}
-    for status in fs.globStatus(pattern) or []:
-        attempt = status.getPath().getParent()
-        batch = int(attempt.getParent().getName().split("=", 1)[1])
-        path = attempt.toString()
-        if batch not in chosen or path < chosen[batch]:
-            chosen[batch] = path
-    return chosen
-
-
-def read_batches(spark: SparkSession, table_dir: str, before: int | None = None) -> DataFrame | None:
-    """The first finished attempt of every batch (before ``before``), with ``batch_id``; None if there is none."""
-    chosen = finished_attempts(spark, table_dir)
-    paths = [p for b, p in sorted(chosen.items()) if before is None or b < before]
-    if not paths:
-        return None
-    return spark.read.option("basePath", table_dir).parquet(*paths).drop("attempt")
-
-
 class IncrementalEnricher:
     """The ``foreachBatch`` function of the enrichment stream.
 
-    ``out_dir`` receives two tables with one folder per batch: ``lookup``
-    (the answers found in each batch, one row per key over all batches) and
-    ``enriched`` (the enriched payment rows of each batch). ``cache`` holds
-    the answers of an earlier run; its keys are never looked up again.
+    ``out_dir`` receives three tables of committed batches: ``lookup`` (the
+    answers found in each batch, one row per key over all batches),
+    ``snapshots`` (all answers before a batch, every ``snapshot_batches``
+    batches) and ``enriched`` (the enriched payment rows of each batch).
+    ``cache`` holds the answers of an earlier run; its keys are never looked up
+    again.
     """
 
-    def __init__(self, cache: DataFrame, lookup: LookupFn, out_dir: str):
+    def __init__(self, cache: DataFrame, lookup: LookupFn, out_dir: str, snapshot_batches: int = SNAPSHOT_BATCHES):
         self.cache = cache.select(*enrich.LOOKUP_COLUMNS)
         self.lookup = lookup
-        self.out_dir = out_dir.rstrip("/")
-        self.lookup_dir = f"{self.out_dir}/lookup"
-        self.enriched_dir = f"{self.out_dir}/enriched"
+        self.snapshot_batches = snapshot_batches
+        out_dir = out_dir.rstrip("/")
+        self.lookup_dir, self.snapshot_dir, self.enriched_dir = (f"{out_dir}/{t}" for t in ("lookup", "snapshots", "enriched"))
+
+    def answer_folders(self, spark: SparkSession, before_batch: int) -> list[str]:
+        """Where the answers of the batches before ``before_batch`` are: the last snapshot and the batches since."""
+        since = max(before_batch - 1, 0) // self.snapshot_batches * self.snapshot_batches
+        found = [committed_folder(spark, self.lookup_dir, str(b)) for b in range(since, before_batch)]
+        if since:
+            found.append(committed_folder(spark, self.snapshot_dir, str(since)))
+        return [f for f in found if f]
 
     def known_answers(self, spark: SparkSession, before_batch: int) -> DataFrame:
         """The cache plus every answer stored by batches before ``before_batch``."""
-        stored = read_batches(spark, self.lookup_dir, before_batch)
-        if stored is None:
+        folders = self.answer_folders(spark, before_batch)
+        if not folders:
             return self.cache
-        return self.cache.unionByName(stored.select(*enrich.LOOKUP_COLUMNS))
-
-    def _attempt(self, table_dir: str, batch_id: int) -> str:
-        return f"{table_dir}/{BATCH}={batch_id}/attempt={uuid.uuid4().hex}"
+        return self.cache.unionByName(spark.read.parquet(*folders).select(*enrich.LOOKUP_COLUMNS))
 
     def __call__(self, raw_batch: DataFrame, batch_id: int) -> None:
-        spark = raw_batch.sparkSession
-        if batch_id in finished_attempts(spark, self.enriched_dir):
+        spark, batch = raw_batch.sparkSession, str(batch_id)
+        if committed_folder(spark, self.enriched_dir, batch):
             return
+        if batch_id and batch_id % self.snapshot_batches == 0:
+            folders = self.answer_folders(spark, batch_id)
+            merged = spark.read.parquet(*folders).select(*enrich.LOOKUP_COLUMNS)
+            commit_batch(spark, self.snapshot_dir, batch, lambda folder: merged.write.parquet(folder))
         # The batch is read twice (its keys, then its rows); keep it cached for the two passes.
         rows = ingest.ingest_payments(raw_batch).persist()
         known = self.known_answers(spark, batch_id)
         keys = rows.select(KEY).filter(F.col(KEY).isNotNull()).distinct()
-        if batch_id not in finished_attempts(spark, self.lookup_dir):
-            pending = keys.join(known.select(KEY), KEY, "left_anti")
-            self.lookup(pending).write.mode("errorifexists").parquet(self._attempt(self.lookup_dir, batch_id))
-        new = spark.read.parquet(finished_attempts(spark, self.lookup_dir)[batch_id])
+        found = self.lookup(keys.join(known.select(KEY), KEY, "left_anti")).withColumn(BATCH, F.lit(batch_id).cast("long"))
+        commit_batch(spark, self.lookup_dir, batch, lambda folder: found.write.parquet(folder))
+        new = spark.read.parquet(committed_folder(spark, self.lookup_dir, batch))
         answers = known.unionByName(new.select(*enrich.LOOKUP_COLUMNS))
         needed = answers.join(keys, KEY, "left_semi")
         enriched = enrich.attach_lookup(rows, needed).select(*OUTPUT_COLUMNS)
-        enriched.write.mode("errorifexists").parquet(self._attempt(self.enriched_dir, batch_id))
+        commit_batch(spark, self.enriched_dir, batch, lambda folder: enriched.write.parquet(folder))
         rows.unpersist()
 
 
@@ -149,7 +135,7 @@ def start_incremental_enrich(
 
 def read_enriched(spark: SparkSession, out_dir: str) -> DataFrame:
     """The enriched rows of every finished batch."""
-    table = read_batches(spark, f"{out_dir.rstrip('/')}/enriched")
+    table = read_committed(spark, f"{out_dir.rstrip('/')}/enriched")
     if table is None:
         raise DataCheckError(f"no finished batch in {out_dir}")
     return table.select(*OUTPUT_COLUMNS)
@@ -157,7 +143,7 @@ def read_enriched(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_lookup(spark: SparkSession, out_dir: str) -> DataFrame:
     """The answers found by the stream, with the batch that found each."""
-    table = read_batches(spark, f"{out_dir.rstrip('/')}/lookup")
+    table = read_committed(spark, f"{out_dir.rstrip('/')}/lookup")
     if table is None:
         raise DataCheckError(f"no finished batch in {out_dir}")
     return table

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from furrow.operators.checks import DataCheckError
-from furrow.sources import storage
+from furrow.sources import commits, storage
 
 
 def small(spark):
@@ -24,6 +24,16 @@ def test_guarded_write_writes_all_or_nothing(spark, scratch):
     assert spark.read.parquet(f"{scratch}/two").count() == 2
 
 
+def test_versions_are_replaced_on_request_only(spark, scratch):
+    root = f"{scratch}/outputs"
+    first = commits.write_version({"a": small(spark)}, root)
+    with pytest.raises(storage.OutputExistsError):
+        commits.write_version({"a": small(spark)}, root)
+    second = commits.write_version({"a": small(spark).limit(1)}, root, overwrite=True)
+    assert commits.current_version(spark, root) == second != first
+    assert spark.read.parquet(f"{second}/a").count() == 1 and spark.read.parquet(f"{first}/a").count() == 2
+
+
 def test_stage_handoff_fails_on_missing_input(spark, scratch):
     stored = storage.store_stage(small(spark), f"{scratch}/stage")
     assert stored.count() == 2

@@ -43,6 +43,21 @@ def test_replayed_batch_repeats_nothing(spark, tables_dir, scratch):
     assert lookup.count() == lookup.select("address_geocode_key").distinct().count()
 
 
+def test_batches_open_a_bounded_number_of_folders(spark, tables_dir, scratch):
+    raw = read_table(spark, tables_dir, "farm_payments")
+    enricher = enrich_stream.IncrementalEnricher(
+        payments.cached_lookup(spark, tables_dir),
+        enrich_stream.answers_lookup(payments.reply_lookup(spark, tables_dir)),
+        f"{scratch}/out", snapshot_batches=2,
+    )
+    for i in range(6):
+        enricher(raw.filter(F.col("source_row") % 6 == i), i)
+        assert len(enricher.answer_folders(spark, i + 1)) <= 3
+    lookup = enrich_stream.read_lookup(spark, f"{scratch}/out")
+    assert lookup.count() == lookup.select("address_geocode_key").distinct().count()
+    assert enrich_stream.read_enriched(spark, f"{scratch}/out").count() == raw.count()
+
+
 def test_restart_resumes_after_the_last_finished_batch(spark, tables_dir, scratch):
     raw = read_table(spark, tables_dir, "farm_payments")
     lo, hi = raw.agg(F.min("source_row"), F.max("source_row")).first()
