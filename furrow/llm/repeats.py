@@ -62,7 +62,7 @@ class WordSequence:
     """The words of a text, ready to hash any stretch of them in constant time."""
 
     def __init__(self, words: list[bytes]) -> None:
-        hashes = np.fromiter((xxhash.xxh64_intdigest(w) for w in words), np.uint64, len(words))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
         self.n = len(words)
         self.sums = np.zeros(self.n + 1, np.uint64)
         np.cumsum(hashes * _powers(BASE, self.n)[:-1], out=self.sums[1:])
@@ -168,10 +168,20 @@ def _windows(length: int, size: int):
     return run
 
 
+def packed_texts(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """``key`` and compressed ``text`` of all rows with a key."""
+    rows = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key IS NOT NULL")
+    return rows.select("key", F.arrow_udf(_packed, "binary")("text").alias("text"))
+
+
 def repeated_passages(
-    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS
+    docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = WINDOW_WORDS, anchor: int = ANCHOR_WORDS,
+    packed: DataFrame | None = None,
 ) -> DataFrame:
-    """``key`` and ``ranges`` (word positions, overlapping, end exclusive) of all repeats, for keys that have some."""
+    """``key`` and ``ranges`` (word positions, overlapping, end exclusive) of all repeats, for keys that have some.
+
+    ``packed`` is ``packed_texts`` of the same documents, for a caller that joins them too.
+    """
     if not 1 <= anchor <= length:
         raise ValueError("anchor must be between 1 and length words")
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key IS NOT NULL")
@@ -186,7 +196,7 @@ def repeated_passages(
         .agg(F.collect_list(F.struct("at", (F.col("known") | F.col("copy")).alias("known"))).alias("found"))
     )
     windows = (
-        texts.select("key", F.arrow_udf(_packed, "binary")("text").alias("text"))
+        (packed or packed_texts(docs, key, text))
         .join(seeds, "key")
         .select("key", "text", "found")
         .mapInArrow(_windows(length, anchor), "window long, key long, start int, stop int, known boolean")
@@ -233,9 +243,15 @@ def remove_repeats(
     returned whole and compared with nothing. Null texts have no words. Other
     columns are ignored.
     """
-    found = repeated_passages(docs, key, text, length, anchor)
-    rows = docs.select(F.col(key).cast("long").alias("key"), F.arrow_udf(_packed, "binary")(F.col(text)).alias("text"))
-    joined = rows.join(found.select(F.col(key).alias("key"), "ranges"), "key", "left").select("key", "text", "ranges")
+    # One table for both joins, so that Spark packs and shuffles the texts once.
+    packed = packed_texts(docs, key, text)
+    found = repeated_passages(docs, key, text, length, anchor, packed).select(F.col(key).alias("key"), "ranges")
+    unnamed = docs.where(F.col(key).cast("long").isNull()).select(
+        F.lit(None).cast("long").alias("key"),
+        F.arrow_udf(_packed, "binary")(F.col(text)).alias("text"),
+        F.lit(None).cast("array<struct<start:int,stop:int>>").alias("ranges"),
+    )
+    joined = packed.join(found, "key", "left").select("key", "text", "ranges").unionByName(unnamed)
     return joined.mapInArrow(
         _without_ranges, "key long, n_words long, n_removed long, kept_text string, passages array<array<int>>"
     ).withColumnRenamed("key", key)
