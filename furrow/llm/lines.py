@@ -6,9 +6,9 @@ lines that agree in most words are one template, and the words that differ
 become variable fields too. A template that recurs across documents is
 boilerplate.
 
-A document that was copied repeats all its lines, but always between the same
-neighbours. Boilerplate stands between different lines each time. So a template
-counts as recurring only if its surroundings differ as well.
+A document that was copied repeats all its lines, and none of them is
+boilerplate for that. So near duplicates among the documents that share a
+template are found first, and each group of them counts as one document.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from furrow.llm.simhash import near_duplicates
 from furrow.llm.texts import bound, read_table, word_array
 from furrow.operators.joins import broadcast_if_small
 
@@ -29,20 +30,20 @@ MIN_WORDS = 4
 LEADING_WORDS = 3
 SIMILARITY = 0.75
 MAX_BROADCAST_LEAVES = 1_000_000
+MAX_BROADCAST_KEYS = 1_000_000
 FIELD = "<*>"
 # A word with a digit, tried at the start of each word only.
 WORD_WITH_DIGIT = "(?<![^\\x20\\x09-\\x0D])[^\\x20\\x09-\\x0D0-9]*+[0-9][^\\x20\\x09-\\x0D]*+"
 
 
 def lines_of(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``key``, ``line_no``, ``masked`` (words of the line as one string), ``leaf`` and ``around`` (hash of both neighbours)."""
+    """``key``, ``line_no``, ``masked`` (words of the line as one string) and ``leaf``."""
 
     def numbered(lines: Column) -> Column:
         return F.transform(
             lines,
             lambda line, i: F.struct(
                 i.alias("line_no"),
-                F.xxhash64(F.get(lines, i - 1), F.get(lines, i + 1)).alias("around"),
                 word_array(masked(line)).alias("words"),
             ),
         )
@@ -58,7 +59,6 @@ def lines_of(docs: DataFrame, key: str, text: str) -> DataFrame:
     return words.select(
         "key",
         "line_no",
-        "around",
         F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS)).alias("leaf"),
         F.array_join("words", " ").alias("masked"),
     )
@@ -105,7 +105,7 @@ def _grow_tree(similarity: float):
 def recurring_lines(
     docs: DataFrame, key: str = "doc_id", text: str = "text", min_docs: int = MIN_DOCS, similarity: float = SIMILARITY
 ) -> DataFrame:
-    """``key`` and ``line_no`` of every line whose template recurs in at least ``min_docs`` documents."""
+    """``key`` and ``line_no`` of every line whose template recurs in at least ``min_docs`` documents, near duplicates counted once."""
     lines = lines_of(docs, key, text)
     frequent = lines.groupBy("leaf").count().where(F.col("count") >= min_docs).select("leaf").checkpoint()
     candidates = lines.join(broadcast_if_small(frequent, MAX_BROADCAST_LEAVES), "leaf").checkpoint()
@@ -118,17 +118,26 @@ def recurring_lines(
         .mapInArrow(_grow_tree(similarity), "leaf long, masked string, template int")
         .checkpoint()
     )
-    placed = candidates.join(members, ["leaf", "masked"]).select("leaf", "template", "key", "line_no", "around")
-    counted = lambda column, name: placed.groupBy("leaf", "template", column).count().groupBy("leaf", "template").agg(F.count("*").alias(name))
-    recurring = (
-        counted("key", "docs")
-        .where(F.col("docs") >= min_docs)
-        .join(counted("around", "surroundings"), ["leaf", "template"])
-        .where("2 * surroundings >= docs")
-        .select("leaf", "template")
-        .checkpoint()
-    )
-    return placed.join(recurring, ["leaf", "template"]).select(F.col("key").alias(key), "line_no")
+    placed = candidates.join(members, ["leaf", "masked"]).select("leaf", "template", "key", "line_no")
+    shared = placed.join(_held_by(placed, "key", min_docs), ["leaf", "template"]).checkpoint()
+    groups = _copy_groups(docs, shared.select("key").distinct(), key, text)
+    recurring = _held_by(shared.join(groups, "key"), "copies", min_docs)
+    return shared.join(recurring, ["leaf", "template"]).select(F.col("key").alias(key), "line_no")
+
+
+def _held_by(placed: DataFrame, holder: str, least: int) -> DataFrame:
+    """The templates with at least ``least`` different values of ``holder``."""
+    pairs = placed.groupBy("leaf", "template", holder).count()
+    return pairs.groupBy("leaf", "template").agg(F.count("*").alias("n")).where(F.col("n") >= least).drop("n").checkpoint()
+
+
+def _copy_groups(docs: DataFrame, keys: DataFrame, key: str, text: str) -> DataFrame:
+    """``key`` and ``copies``, the group of near duplicates, of the documents in ``keys``."""
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    texts = texts.join(broadcast_if_small(keys, MAX_BROADCAST_KEYS), "key", "left_semi")
+    found = near_duplicates(texts.select(F.xxhash64("key").alias("hash"), "text"), "hash")  # keys may be of any type
+    groups = found.groupBy("hash").agg(F.min("component_id").alias("copies"))
+    return keys.withColumn("hash", F.xxhash64("key")).join(groups, "hash").select("key", "copies").checkpoint()
 
 
 def drop_recurring_lines(

@@ -65,6 +65,14 @@ def test_recurring_template_goes_and_copied_document_stays(spark):
     assert rows[27].text is None and rows[28].text == "" and rows[29].text == ""
 
 
+def test_boilerplate_of_several_lines_goes(spark):
+    footer = ["You read this on the village notice board", "Ask the clerk before you copy any page", "The board is cleared on every first Monday"]
+    block = [f"{prose(15, i)}\n{prose(15, 50 + i)}\n" + "\n".join(footer) for i in range(12)]
+    spaced = [f"{prose(15, 100 + i)}\n\nThis paragraph stands in every single letter\n\n{prose(15, 150 + i)}" for i in range(12)]
+    rows = {r.doc_id: r.dropped_lines for r in lines.drop_recurring_lines(table(spark, block + spaced)).collect()}
+    assert rows == {i: [2, 3, 4] if i < 12 else [2] for i in range(24)}
+
+
 def test_template_generalises_words_that_differ():
     leaf = lines.Leaf(similarity=0.7)
     assert leaf.place("sent by anna from my phone") == 0
