@@ -73,6 +73,14 @@ def test_boilerplate_of_several_lines_goes(spark):
     assert rows == {i: [2, 3, 4] if i < 12 else [2] for i in range(24)}
 
 
+def test_boilerplate_in_many_copies_goes(spark):
+    notice = "Printed by the harbour press for its readers"
+    copied = f"{prose(20, 900)}\n{notice}\n{prose(20, 901)}"
+    texts = [f"{prose(20, i)}\n{notice}\n{prose(20, 50 + i)}" for i in range(12)] + [copied] * 40
+    rows = lines.drop_recurring_lines(table(spark, texts)).collect()
+    assert len(rows) == 52 and all(r.dropped_lines == [1] for r in rows)
+
+
 def test_template_generalises_words_that_differ():
     leaf = lines.Leaf(similarity=0.7)
     assert leaf.place("sent by anna from my phone") == 0
