@@ -3,7 +3,8 @@
 A line's words with digits are variable fields. A tree of fixed depth sorts the
 lines: first by their number of words, then by their leading words. In a leaf,
 lines that agree in most words are one template, and the words that differ
-become variable fields too. A template that recurs across documents is
+become variable fields too. Lines of a few words have no variable fields: they
+must agree in every word. A template that recurs across documents is
 boilerplate.
 
 A document that was copied repeats all its lines, and none of them is
@@ -49,12 +50,13 @@ def lines_of(docs: DataFrame, key: str, text: str) -> DataFrame:
         )
 
     def masked(line: Column) -> Column:
-        return F.when(line.rlike("[0-9]"), F.regexp_replace(line, WORD_WITH_DIGIT, FIELD)).otherwise(line)
+        variable = line.rlike("[0-9]") & (F.size(word_array(line)) >= MIN_WORDS)
+        return F.when(variable, F.regexp_replace(line, WORD_WITH_DIGIT, FIELD)).otherwise(line)
 
     words = (
         docs.where(F.col(key).isNotNull() & F.col(text).isNotNull())
         .select(F.col(key).alias("key"), F.inline(bound(F.split(text, "\n"), numbered)))
-        .where(F.size("words") >= MIN_WORDS)
+        .where(F.size("words") > 0)
     )
     return words.select(
         "key",
@@ -145,10 +147,10 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """``docs`` with the recurring lines taken out of ``text``, and their numbers in ``dropped_lines``.
 
-    Lines with fewer than ``MIN_WORDS`` words always stay. A text of nothing
-    but boilerplate becomes empty; null texts stay null. Repeated rows are one
-    document and all stay; rows with a null key stay as they are and count for
-    nothing. A column named ``dropped_lines`` is replaced; all others stay.
+    Lines with fewer than ``MIN_WORDS`` words recur only word for word; blank
+    lines always stay. A text of nothing but boilerplate becomes empty; null
+    texts stay null. Repeated rows are one document and all stay; rows with a
+    null key stay as they are and count for nothing. A column named ``dropped_lines`` is replaced; all others stay.
     """
     dropped = (
         recurring_lines(docs, key, text, min_docs, similarity)

@@ -81,6 +81,12 @@ def test_boilerplate_in_many_copies_goes(spark):
     assert len(rows) == 52 and all(r.dropped_lines == [1] for r in rows)
 
 
+def test_short_lines_recur_word_for_word(spark):
+    texts = [f"{prose(20, i)}\nAll rights reserved.\nRoom {i}\n{i}\n\n{prose(20, 50 + i)}" for i in range(12)]
+    rows = lines.drop_recurring_lines(table(spark, texts), similarity=0.5).collect()
+    assert len(rows) == 12 and all(r.dropped_lines == [1] for r in rows)
+
+
 def test_template_generalises_words_that_differ():
     leaf = lines.Leaf(similarity=0.7)
     assert leaf.place("sent by anna from my phone") == 0
