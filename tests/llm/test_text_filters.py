@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from furrow.llm import contamination, lines, quality, repeats, simhash
 from furrow.operators.components import connected_components
 
@@ -87,6 +88,13 @@ def test_short_lines_recur_word_for_word(spark):
     assert len(rows) == 12 and all(r.dropped_lines == [1] for r in rows)
 
 
+def test_documents_without_an_id_stay(spark):
+    docs = table(spark, [prose(60, 1), prose(60, 1), prose(60, 2)])
+    docs = docs.union(spark.createDataFrame([(None, prose(60, 3), "x", 1)], SCHEMA))
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "").collect()
+    assert sorted((r.doc_id is None, r.doc_id or 0) for r in kept) == [(False, 0), (False, 2), (True, 0)]
+
+
 def test_template_generalises_words_that_differ():
     leaf = lines.Leaf(similarity=0.7)
     assert leaf.place("sent by anna from my phone") == 0
