@@ -1,15 +1,18 @@
 """Language-model scores: a log-bilinear model over word classes, trained with noise-contrastive estimation.
 
 A token is a lower-cased word, or the end of a text. Its probability is
-P(class | the two classes before it) * P(token | class): the most frequent
-tokens are classes of their own, the others share classes by their last bytes.
+P(class | the two classes before it) * P(token | its class, the class before
+it): the most frequent tokens are classes of their own, the others share classes
+by their last bytes.
 
-* The first factor is the log-bilinear model. It is trained on the counts of all
+* The first factor is a log-bilinear model of the classes. It is trained on the counts of all
   class triples in the training texts, a table whose size depends on the number
   of classes alone, and normalised by matrix products over all contexts.
-* The second comes from the counts of all training tokens. Frequent tokens are
-  looked up in a table of bounded size that every task gets; the others meet
-  their counts in a join.
+* The second is a log-bilinear model of the tokens. Every token of a shared class
+  has a vector of its own, trained on how often the token follows each class.
+  Given the vectors of the classes the tokens don't depend on each other, so they
+  are trained side by side in all tasks. Frequent tokens are looked up in a table
+  of bounded size that every task gets; the others meet their vectors in a join.
 
 Both add up to one over all tokens, unknown ones included.
 """
@@ -34,6 +37,8 @@ OWN_CLASSES = 96
 SHARED_CLASSES = 32
 CLASSES = OWN_CLASSES + SHARED_CLASSES
 SUFFIX_BYTES = 3
+VECTOR_SIZE = 24
+NOISE = 20.0
 FREQUENT_TOKENS = 200_000
 FLUSH_TOKENS = 1_000_000
 HELD_OUT = 1
@@ -69,7 +74,7 @@ class LogBilinearModel:
         return (s - top - np.log(np.exp(s - top).sum(axis=1, keepdims=True))) / np.log(10)
 
 
-def train(triples: np.ndarray, size: int = 24, noise: float = 20.0, steps: int = 150, rate: float = 0.05) -> LogBilinearModel:
+def train(triples: np.ndarray, size: int = VECTOR_SIZE, noise: float = NOISE, steps: int = 150, rate: float = 0.05) -> LogBilinearModel:
     """Fit the model to ``triples`` (counts by context pair and target) with noise-contrastive estimation.
 
     Each observed class is told apart from ``noise`` classes drawn from the
@@ -113,6 +118,32 @@ def train(triples: np.ndarray, size: int = 24, noise: float = 20.0, steps: int =
     return LogBilinearModel(**values)
 
 
+def context_vectors(model: LogBilinearModel, pairs: np.ndarray) -> np.ndarray:
+    """The model's vectors of the class before a token, scaled so that over ``pairs`` they are uncorrelated and of unit variance."""
+    vectors = (model.context * model.position[1]).astype(np.float64)
+    share = (pairs.sum(axis=1) + 0.5) / (pairs.sum() + 0.5 * len(pairs))
+    vectors -= share @ vectors
+    spread, axes = np.linalg.eigh((vectors * share[:, None]).T @ vectors)
+    vectors = vectors @ axes / np.sqrt(spread + 0.01 * spread.max() + 1e-9)
+    # a class that is hardly seen may lie far out
+    return vectors * np.minimum(1, 2 * math.sqrt(VECTOR_SIZE) / (np.linalg.norm(vectors, axis=1, keepdims=True) + 1e-9))
+
+
+def train_tokens(seen: np.ndarray, expected: np.ndarray, contexts: np.ndarray, steps: int = 12, decay: float = 5.0) -> np.ndarray:
+    """A vector per token by noise-contrastive estimation.
+
+    ``seen`` counts each token after each class; ``expected`` is the count if
+    the token had its usual share of its class there. The noise follows the
+    latter, and its expected loss is exact. ``decay`` keeps rare tokens near it.
+    """
+    vectors = np.zeros((len(seen), contexts.shape[1]))
+    step = 0.4 / (seen.sum(axis=1, keepdims=True) + decay)
+    for _ in range(steps):
+        real = 1 / (1 + NOISE * np.exp(-(vectors @ contexts.T).clip(-10, 10)))
+        vectors += step * ((seen * (1 - real) - NOISE * expected * real) @ contexts - decay * vectors)
+    return vectors
+
+
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts per task, sent on whenever many tokens have gathered."""
     counts: Counter[bytes] = Counter()
@@ -129,6 +160,68 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     yield rows()
 
 
+def _count_followers(sent, end: int):
+    """How often each token of a shared class follows each class: counts per task, sent on whenever many have gathered."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary = Vocabulary(sent.value)
+        counts: Counter[tuple[bytes, int]] = Counter()
+
+        def rows() -> pa.RecordBatch:
+            words, before = zip(*counts, strict=True) if counts else ((), ())
+            columns = [pa.array(words, pa.binary()), pa.array(before, pa.int32()), pa.array(counts.values(), pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, ["token", "before", "times"])
+
+        for batch in batches:
+            for text in batch.column(0):
+                words = tokens(text.as_py())
+                _, classes = vocabulary.look_up(words)
+                before = np.concatenate([[end], classes[:-1]]).tolist()
+                counts.update((words[i], before[i]) for i in np.flatnonzero(classes >= OWN_CLASSES).tolist())
+                if len(counts) > FLUSH_TOKENS:
+                    yield rows()
+                    counts.clear()
+        yield rows()
+
+    return run
+
+
+def _fit_tokens(contexts: np.ndarray, pairs: np.ndarray):
+    """The vector of each token; its counts arrive as one row."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        usual = pairs / np.maximum(pairs.sum(axis=0), 1)
+        for batch in batches:
+            words = batch.column(0).to_pylist()
+            seen = np.zeros((len(words), CLASSES))
+            lists = batch.column(1)
+            at = np.repeat(np.arange(len(words)), lists.value_lengths().to_numpy())
+            entries = lists.flatten()
+            seen[at, entries.field("before").to_numpy()] = entries.field("times").to_numpy()
+            classes = np.array([shared_class(w) for w in words], int)
+            expected = usual.T[classes] * seen.sum(axis=1, keepdims=True)
+            vectors = train_tokens(seen, expected, contexts).astype(np.float32)
+            column = pa.ListArray.from_arrays(np.arange(len(words) + 1, dtype=np.int32) * VECTOR_SIZE, pa.array(vectors.ravel()))
+            yield pa.RecordBatch.from_arrays([batch.column(0), column], ["token", "vector"])
+
+    return run
+
+
+def _sum_weights(contexts: np.ndarray):
+    """Per task, the summed weights of its tokens by shared class and class before."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((SHARED_CLASSES, CLASSES))
+        for batch in batches:
+            vectors = batch.column(2).flatten().to_numpy().reshape(-1, VECTOR_SIZE)
+            weights = (batch.column(1).to_numpy()[:, None] + 0.5) * np.exp(vectors @ contexts.T)
+            np.add.at(total, [shared_class(w.as_py()) - OWN_CLASSES for w in batch.column(0)], weights)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(total.ravel()[at])], ["at", "weight"])
+
+    return run
+
+
 class Vocabulary:
     """The frequent tokens with their counts and classes; other tokens' classes by rule."""
 
@@ -168,13 +261,14 @@ def _count_triples(sent, end: int):
     return run
 
 
-def _score(sent, model: LogBilinearModel, log_mass: np.ndarray, end: int):
+def _score(sent, sent_vectors, model: LogBilinearModel, contexts: np.ndarray, log_mass: np.ndarray, end: int):
     """Per text one row with all that needs no further count, and one row per rare token with its number."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(sent.value)
         known = np.log10(vocabulary.counts + 0.5)
         table = model.log10_probabilities().astype(np.float32)
+        vectors = sent_vectors.value
         for batch in batches:
             rows: list[tuple] = []
             keys = (batch.column(i).to_pylist() for i in range(3))
@@ -184,16 +278,19 @@ def _score(sent, model: LogBilinearModel, log_mass: np.ndarray, end: int):
                 frequent = at[at >= 0]
                 counted = float(known[frequent].sum())
                 own = classes < OWN_CLASSES
-                within = float(known[at[~own & (at >= 0)]].sum() - log_mass[classes[~own] - OWN_CLASSES].sum())
+                before = np.concatenate([[end], classes[:-1]])
+                looked_up = ~own & (at >= 0)
+                fit = np.einsum("ij,ij->", vectors[at[looked_up]], contexts[before[looked_up]]) / math.log(10)
+                within = float(known[at[looked_up]].sum() + fit - log_mass[classes[~own] - OWN_CLASSES, before[~own]].sum())
                 classed = float(table[_contexts(classes, end), classes].sum(dtype=np.float64))
                 # a key that no token has, and another for each text, so that these rows spread evenly
                 own_token = b"  %d" % row
-                rows.append((row, key, held_out, own_token, len(words), len(frequent), counted, classed + within))
-                rare = Counter(words[i] for i in np.flatnonzero(at < 0))
-                rows += [(row, None, None, token, n, None, None, None) for token, n in rare.items()]
+                rows.append((row, key, held_out, own_token, None, len(words), len(frequent), counted, classed + within))
+                rare = Counter((words[i], int(before[i])) for i in np.flatnonzero(at < 0))
+                rows += [(row, None, None, token, last, n, None, None, None) for (token, last), n in rare.items()]
             if rows:
-                types = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), *[pa.int64()] * 2, *[pa.float64()] * 2]
-                names = ["row", "key", "held_out", "token", "times", "n_known", "base", "score"]
+                types = [pa.int64(), pa.int64(), pa.bool_(), pa.binary(), pa.int32(), *[pa.int64()] * 2, *[pa.float64()] * 2]
+                names = ["row", "key", "held_out", "token", "before", "times", "n_known", "base", "score"]
                 columns = [pa.array(x, t) for x, t in zip(zip(*rows, strict=True), types, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names)
 
@@ -231,20 +328,40 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     triples[found["triple"].to_numpy()] = found["n"].to_numpy()
     model = train(triples.reshape(-1, CLASSES))
 
-    shared = F.crc32(F.expr(f"substring(token, -least(length(token), {SUFFIX_BYTES}), {SUFFIX_BYTES})")) % SHARED_CLASSES
-    masses = counts.where(~F.col("token").isin(own)).groupBy(shared.cast("int").alias("c")).agg(F.sum("n"), F.count("*"))
-    log_mass = np.full(SHARED_CLASSES, np.log10(0.5))
-    for c, n, distinct in masses.collect():
-        log_mass[c] = np.log10(n + 0.5 * (distinct + 1))
+    pairs = triples.reshape(CLASSES, CLASSES, CLASSES).sum(axis=0)
+    contexts = context_vectors(model, pairs).astype(np.float32)
+    vectors = (
+        training.mapInArrow(_count_followers(sent, end), "token binary, before int, times long")
+        .groupBy("token", "before")
+        .agg(F.sum("times").alias("times"))
+        .groupBy("token")
+        .agg(F.collect_list(F.struct("before", "times")).alias("seen"))  # at most one entry per class
+        .mapInArrow(_fit_tokens(contexts, pairs), "token binary, vector array<float>")
+    )
+    counts = counts.join(vectors, "token", "left").checkpoint()
+    weights = counts.where("vector IS NOT NULL").mapInArrow(_sum_weights(contexts), "at int, weight double")
+    mass = np.full(SHARED_CLASSES * CLASSES, 0.5)  # for unknown tokens
+    for at, weight in weights.groupBy("at").agg(F.sum("weight")).collect():
+        mass[at] += weight
+    log_mass = np.log10(mass).reshape(SHARED_CLASSES, CLASSES)
+    top = counts.where("vector IS NOT NULL").orderBy(F.desc("n"), "token").limit(FREQUENT_TOKENS).select("token", "vector").toArrow()
+    place = {token: i for i, (token, _) in enumerate(frequent)}
+    looked_up = np.zeros((len(frequent), VECTOR_SIZE), np.float32)
+    at = np.array([place.get(token, -1) for token in top["token"].to_pylist()], int)
+    looked_up[at[at >= 0]] = top["vector"].combine_chunks().flatten().to_numpy().reshape(-1, VECTOR_SIZE)[at >= 0]
+    sent_vectors = spark.sparkContext.broadcast(looked_up)
 
     # The number of a row is the same whenever its partition is read again.
     numbered = rows.select(F.monotonically_increasing_id().alias("row"), F.col("key").cast("long"), "held_out", "text")
     parts = numbered.mapInArrow(
-        _score(sent, model, log_mass, end),
-        "row long, key long, held_out boolean, token binary, times long, n_known long, base double, score double",
+        _score(sent, sent_vectors, model, contexts, log_mass, end),
+        "row long, key long, held_out boolean, token binary, before int, times long, n_known long, base double, score double",
     )
     count = F.coalesce("n", F.lit(0))
     rare = F.col("times") * F.log10(count + 0.5)
+    after = F.lit(contexts.astype(float).tolist())[F.col("before")]
+    products = F.zip_with("vector", after, lambda x, y: x * y)
+    fit = F.when(F.col("vector").isNotNull(), F.aggregate(products, F.lit(0.0), lambda total, x: total + x)).otherwise(0.0)
     return (
         parts.join(counts, "token", "left")
         .groupBy("row")
@@ -254,7 +371,7 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
             F.sum(F.when(F.col("base").isNotNull(), F.col("times"))).alias("n_tokens"),
             F.sum(F.coalesce("n_known", F.when(count > 0, F.col("times")), F.lit(0))).alias("n_known"),
             F.sum(F.coalesce("base", rare)).alias("base"),
-            F.sum(F.coalesce("score", rare)).alias("score"),
+            F.sum(F.coalesce("score", rare + F.col("times") * fit / math.log(10))).alias("score"),
         )
         .select(
             key,
