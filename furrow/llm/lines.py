@@ -36,6 +36,9 @@ FIELD = "<*>"
 # A word with a digit, tried at the start of each word only.
 WORD_WITH_DIGIT = "(?<![^\\x20\\x09-\\x0D])[^\\x20\\x09-\\x0D0-9]*+[0-9][^\\x20\\x09-\\x0D]*+"
 
+# The beginning of a line with at least MIN_WORDS words.
+ENOUGH_WORDS = f"\\A[\\x20\\x09-\\x0D]*+(?:[^\\x20\\x09-\\x0D]++[\\x20\\x09-\\x0D]++){{{MIN_WORDS - 1}}}[^\\x20\\x09-\\x0D]"
+
 
 def lines_of(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``key``, ``line_no``, ``masked`` (words of the line as one string) and ``leaf``."""
@@ -50,7 +53,7 @@ def lines_of(docs: DataFrame, key: str, text: str) -> DataFrame:
         )
 
     def masked(line: Column) -> Column:
-        variable = line.rlike("[0-9]") & (F.size(word_array(line)) >= MIN_WORDS)
+        variable = line.rlike("[0-9]") & line.rlike(ENOUGH_WORDS)
         return F.when(variable, F.regexp_replace(line, WORD_WITH_DIGIT, FIELD)).otherwise(line)
 
     words = (
