@@ -4,7 +4,8 @@ An item of n characters may differ by ``error_share * n`` edits. It is split
 into one more piece than that, so at least one piece occurs exactly wherever
 the item does (pigeonhole). One automaton finds all pieces in a single pass over
 a text; around each hit Myers' bit-parallel algorithm computes the smallest
-edit distance between the whole item and the text.
+edit distance between the whole item and the text. Short items must occur
+exactly, and as whole words.
 
 The items are a stated query set: they are read in blocks of bounded size, and
 each block's automaton goes to all tasks. The documents are never shuffled.
@@ -63,11 +64,16 @@ def best_match(item: str, text: str, errors: int) -> tuple[int, int] | None:
     return best
 
 
+def whole_words(text: str, start: int, stop: int) -> bool:
+    """Whether no word goes on across either end of this part of ``text``."""
+    return not any(text[max(0, at - 1) : at].isalnum() and text[at : at + 1].isalnum() for at in (start, stop))
+
+
 class ItemFinder:
     """Finds the items of one block in normalised texts."""
 
     def __init__(self, items: list[tuple[int, str]], error_share: float) -> None:
-        self.items = {key: (text, int(len(text) * error_share)) for key, text in items}
+        self.items = {key: (text, int(len(text) * error_share) if len(text) >= MIN_ITEM_CHARS else 0) for key, text in items}
         where: dict[str, list[tuple[int, int]]] = {}
         for key, (text, errors) in self.items.items():
             for offset, piece in pieces(text, errors):
@@ -91,6 +97,10 @@ class ItemFinder:
                 if (key in found and found[key][0] == 0) or looked.get(key) == low:
                     continue
                 looked[key] = low
+                if len(item) < MIN_ITEM_CHARS:
+                    if whole_words(text, low, high):
+                        found[key] = 0, low, high
+                    continue
                 match = self.verify(item, text[low:high], errors)
                 if match and (key not in found or match[0] < found[key][0]):
                     found[key] = match[0], max(low, low + match[1] - len(item)), low + match[1]
@@ -103,7 +113,7 @@ def item_blocks(items: DataFrame, key: str, text: str, block_chars: int) -> Iter
     size = 0
     for row in items.select(F.col(key).cast("long"), text).where(F.col(key).isNotNull()).distinct().toLocalIterator():
         item = normal_form(row[1])
-        if len(item) < MIN_ITEM_CHARS:
+        if not item:
             continue
         if block and size + len(item) > block_chars:
             yield block
@@ -142,8 +152,8 @@ def mark_contamination(
     """``docs`` with ``leaks``: the items found in the text, with distance, start and stop.
 
     Positions count characters of the normalised text (lower case, single
-    spaces). Items shorter than ``MIN_ITEM_CHARS`` are too common to tell and
-    are skipped, as are items without a key. Repeated items count once. Null
+    spaces). Items shorter than ``MIN_ITEM_CHARS`` count only where they occur
+    exactly and as whole words. Blank items and those without a key are skipped. Repeated items count once. Null
     and empty texts have no leaks; without items nothing has. A column named
     ``leaks`` is replaced; all others stay.
     """

@@ -223,6 +223,13 @@ def test_contamination_finds_edited_items(spark):
     assert contamination.mark_contamination(table(spark, texts), items.limit(0)).where(F.size("leaks") > 0).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    items = spark.createDataFrame([(1, "Who wrote  Faust?"), (2, "art"), (3, " ")], "item_id long, text string")
+    docs = table(spark, ["Quiz: who wrote faust? Goethe", "who wrote Fausts?", "a party, then art.", "the start"])
+    rows = contamination.mark_contamination(docs, items).orderBy("doc_id").collect()
+    assert [[tuple(x) for x in r.leaks] for r in rows] == [[(1, 0, 6, 22)], [], [(2, 0, 14, 17)], []]
+
+
 def test_reports_cover_every_document(spark, tables_dir):
     n = spark.read.parquet(f"{tables_dir}/documents.parquet").count()
     for report in (quality.quality_report, lines.recurring_line_report, simhash.near_duplicate_report, repeats.repeat_report):
