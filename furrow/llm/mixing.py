@@ -23,6 +23,8 @@ from furrow.llm.texts import bound, read_table, word_array
 from furrow.operators.joins import broadcast_if_small
 
 BISECTION_STEPS = 50
+# Share of a budget by which sums of rounded weights may miss it.
+ROUNDING = 1e-12
 MAX_BROADCAST_SOURCES = 10_000
 MAX_BROADCAST_BLOCKS = 100_000
 
@@ -104,7 +106,7 @@ def schedule_blocks(blocks: DataFrame, seed: int = 0) -> DataFrame:
     return (
         blocks.withColumn("pass", F.explode(F.sequence(F.lit(0), F.ceil("repeats").cast("int") - 1)))
         .withColumn("through", F.sum("block_tokens").over(in_order))
-        .where(F.col("pass") * F.col("tokens") + F.col("through") <= F.col("repeats") * F.col("tokens") + 1e-6)
+        .where(F.col("pass") * F.col("tokens") + F.col("through") <= F.col("repeats") * F.col("tokens") * (1 + ROUNDING))
         .withColumn(
             "position",
             (F.col("pass") + (F.col("through") - F.col("block_tokens")) / F.col("tokens")) / F.col("repeats"),
