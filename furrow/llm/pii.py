@@ -6,8 +6,9 @@ don't; a linear-chain conditional random field over word-shape features finds
 them. It is trained from a small labelled table and decoded by Viterbi in
 numpy, many chains at once. Its spans are added where no pattern has matched.
 
-The field looks at chains of words around every word with a digit or ``=``,
-in the whole text: neither kind of data comes without.
+The field looks at chains of words around every word with a digit or ``=``, and
+around words such as ``password``, in the whole text: a secret of letters alone
+can only be told by the word that announces it.
 """
 
 from __future__ import annotations
@@ -34,8 +35,9 @@ FEATURES = 4096
 SPANS = "array<struct<kind:string,start:int,stop:int>>"
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
-# Words with a digit or =; tried at the start of each word only.
-MARKED = re.compile(r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D0-9=]*+[0-9=][^\x20\x09-\x0D]*")
+CUE = re.compile(r"(?<![A-Za-z])(?i:password|passwd|passphrase|secret|token|api_?key|key)(?![A-Za-z])")
+# Words with a digit, = or a cue; tried at the start of each word only.
+MARKED = re.compile(rf"(?<![^\x20\x09-\x0D])(?:[^\x20\x09-\x0D0-9=]*+[0-9=]|[^\x20\x09-\x0D]*?{CUE.pattern})[^\x20\x09-\x0D]*")
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # A match can only begin where a run of digits does, so longer runs are never tried twice.
@@ -88,8 +90,9 @@ def shape(word: str) -> str:
 
 @lru_cache(maxsize=100_000)
 def word_features(word: str) -> tuple[int, ...]:
-    """Indices of the word's features: shape, length, digits, changes between letters and digits, and its beginning."""
+    """Indices of the word's features: shape, length, digits, changes between letters and digits, its beginning, and what follows a cue in it."""
     form, digits = shape(word), sum(c.isdigit() for c in word)
+    cue = CUE.search(word)
     names = (
         f"shape {form[:8]}",
         f"size {min(len(word) // 4, 8)}",
@@ -99,6 +102,7 @@ def word_features(word: str) -> tuple[int, ...]:
         f"assigned {'=' in word[:-1]}",
         f"start {word[:2].lower() if not word[:1].isdigit() else ''}",
         f"ends {word[-1:] if not word[-1:].isalnum() else ''}",
+        f"cue {(word[cue.end() :][:1], len(word) > cue.end() + 1) if cue else ''}",
     )
     return tuple(zlib.crc32(n.encode()) % FEATURES for n in names)
 
@@ -186,7 +190,7 @@ def train(lines: list[str] = LABELLED_LINES, steps: int = 150, rate: float = 0.3
 
 
 def marked_chains(text: str) -> list[list[re.Match]]:
-    """The words around every word with a digit or ``=``; overlapping surroundings are one chain."""
+    """The words around every word with a digit, ``=`` or a cue; overlapping surroundings are one chain."""
     chains: list[list[re.Match]] = []
     done = 0
     for hit in MARKED.finditer(text):
@@ -202,7 +206,7 @@ def marked_chains(text: str) -> list[list[re.Match]]:
         chain, since = [], 0
         for word in WORD.finditer(text, start):
             chain.append(word)
-            since = 0 if re.search("[0-9=]", word[0]) else since + (word.start() > hit.start())
+            since = 0 if MARKED.match(word[0]) else since + (word.start() > hit.start())
             if since == CONTEXT_WORDS:
                 break
         done = chain[-1].end()
