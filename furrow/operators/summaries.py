@@ -18,7 +18,6 @@ MISSING_PROGRAM = "Missing program description"
 MISSING_PAYEE_TYPE = "missing_payee_type"
 MISSING_STATE = "Missing"
 
-# Decimal type amounts are summed in: 38 digits, two after the point.
 # Names of the tables in a stored summary bundle.
 SUMMARY_TABLE_NAMES = (
     "program_counts",
@@ -32,6 +31,7 @@ SUMMARY_TABLE_NAMES = (
     "metadata",
 )
 
+# Decimal type amounts are summed in: 38 digits, two after the point.
 MONEY_SCALE = 2
 _MONEY = f"decimal(38,{MONEY_SCALE})"
 
@@ -223,10 +223,15 @@ def reconcile_totals(source: DataFrame, summaries: dict[str, DataFrame], rel_tol
     )
     parts = [
         src,
-        summaries["program_counts"].agg(F.sum("payment_count").cast("double").alias("program_counts")),
-        summaries["payee_counts"].agg(F.sum("payment_count").cast("double").alias("payee_counts")),
-        summaries["program_amounts"].agg(F.sum("total_amount").cast("double").alias("program_amounts")),
-        summaries["payee_amounts"].agg(F.sum("total_amount").cast("double").alias("payee_amounts")),
+        *[
+            summaries[name].agg(F.coalesce(F.sum(column).cast("double"), F.lit(0.0)).alias(name))
+            for name, column in (
+                ("program_counts", "payment_count"),
+                ("payee_counts", "payment_count"),
+                ("program_amounts", "total_amount"),
+                ("payee_amounts", "total_amount"),
+            )
+        ],
         summaries["coverage_audit"].filter(F.col("payment_year") == "Overall").agg(
             F.max("rows_with_census_tract").cast("double").alias("tract_rows")
         ),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from furrow.operators import audits, checks, classify, enrich, summaries
 from furrow.plans import payments, places
 from furrow.plans.tables import read_table, scratch_dir
-from furrow.sources import storage
+from furrow.sources import commits, storage
 
 STAGES = ("ingested", "enriched", "classified")
 
@@ -71,33 +71,32 @@ def staged_payments(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return classified.select("source_row", *[c for c in classified.columns if c != "source_row"])
 
 
-def guarded_classification_outputs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def guarded_classification_outputs(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, overwrite: bool = False
+) -> DataFrame:
     """The classification stage's outputs, written as a set: labelled payments, payee audit, override report.
 
-    If any target already exists, nothing is written: a rerun writes to a
-    new folder. The payments are classified once and stored; the stage stops
-    (raising :class:`DataCheckError`) when a payee type is null or no
-    payment has a year. The payee audit is written as a CSV file with empty
-    fields for nulls, built from the stored labels, and the override names
-    whose repeated entries disagree are reported beside it. Returns the
-    manifest of the written tables.
+    If ``out_dir`` holds outputs already, nothing is computed or written
+    (:class:`OutputExistsError`), unless ``overwrite`` is set: then the new
+    set takes over at once when it is complete, and the old files stay for
+    its readers. The payments are classified once and stored; the stage stops
+    (:class:`DataCheckError`) when a payee type is null or no payment has a
+    year. The payee audit is a CSV file with empty fields for nulls, built
+    from the stored labels. Returns the manifest of the written tables.
     """
-    folder = _folder(spark, out_dir, "classification")
-    paths = {
-        "classified_payments": f"{folder}/classified_payments",
-        "payee_audit": f"{folder}/payee_audit.csv",
-        "override_conflicts": f"{folder}/override_conflicts",
-    }
-    storage.guarded_write({}, check_paths=list(paths.values()), spark=spark)
-    mode = "errorifexists"
-    payments.classified_payments(spark, tables_dir).write.mode(mode).parquet(paths["classified_payments"])
-    stored = spark.read.parquet(paths["classified_payments"])
-    checks.assert_ok(checks.null_checks(stored.withColumn("payment_year", F.year("payment_date"))),
-                     "classified payments null check")
-    classify.override_conflicts(read_table(spark, tables_dir, "payee_overrides")).write.mode(mode).parquet(
-        paths["override_conflicts"])
-    storage.audit_csv(audits.payee_audit(stored), paths["payee_audit"], null_token="")
-    return storage.manifest(spark, paths)
+
+    def write(folder: str) -> None:
+        payments.classified_payments(spark, tables_dir).write.parquet(f"{folder}/classified_payments")
+        stored = spark.read.parquet(f"{folder}/classified_payments")
+        checks.assert_ok(checks.null_checks(stored.withColumn("payment_year", F.year("payment_date"))),
+                         "classified payments null check")
+        classify.override_conflicts(read_table(spark, tables_dir, "payee_overrides")).write.parquet(
+            f"{folder}/override_conflicts")
+        storage.audit_csv(audits.payee_audit(stored), f"{folder}/payee_audit.csv", null_token="")
+
+    folder = commits.write_next_version(spark, _folder(spark, out_dir, "classification"), write, overwrite)
+    names = {"classified_payments": "classified_payments", "payee_audit": "payee_audit.csv", "override_conflicts": "override_conflicts"}
+    return storage.manifest(spark, {name: f"{folder}/{file}" for name, file in names.items()})
 
 
 def store_loan_outputs(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from furrow.operators import audits, classify, summaries
 from furrow.plans.tables import scratch_dir
-from furrow.plans.payments import _flagged, FLAG_OUTPUT, categorized_payments, classified_payments, enriched_payments
+from furrow.plans.payments import (
+    FLAG_OUTPUT,
+    _flagged,
+    categorized_payments,
+    classified_payments,
+    enriched_payments,
+    ingested_payments,
+)
 
 
 def summary_input(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -15,29 +22,39 @@ def summary_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     return summaries.analysis_fields(categorized_payments(spark, tables_dir))
 
 
+def program_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments with payment year and filled program: all that tables by program or state need."""
+    return summaries.analysis_fields(ingested_payments(spark, tables_dir))
+
+
+def payee_input(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Classified payments with payment year, without the address lookup."""
+    return summaries.analysis_fields(classified_payments(spark, tables_dir))
+
+
 def program_payment_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per payment year, each program's payment count and share of the year's payments."""
-    return summaries.share_within(summary_input(spark, tables_dir), "accounting_program_description", "count")
+    return summaries.share_within(program_input(spark, tables_dir), "accounting_program_description", "count")
 
 
 def program_amount_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per payment year, each program's dollars and share of the year's dollars."""
-    return summaries.share_within(summary_input(spark, tables_dir), "accounting_program_description", "amount")
+    return summaries.share_within(program_input(spark, tables_dir), "accounting_program_description", "amount")
 
 
 def payee_type_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per payment year, each payee type's payment count and share of the year's payments."""
-    return summaries.share_within(summary_input(spark, tables_dir), "payee_type", "count")
+    return summaries.share_within(payee_input(spark, tables_dir), "payee_type", "count")
 
 
 def payee_type_amount_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What share of each payment year's dollars went to each type of payee."""
-    return summaries.share_within(summary_input(spark, tables_dir), "payee_type", "amount")
+    return summaries.share_within(payee_input(spark, tables_dir), "payee_type", "amount")
 
 
 def state_amounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payment count and dollars per payment year and mailing state."""
-    return summaries.state_amounts(summary_input(spark, tables_dir))
+    return summaries.state_amounts(program_input(spark, tables_dir))
 
 
 def coverage_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

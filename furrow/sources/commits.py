@@ -75,25 +75,29 @@ def read_committed(spark: SparkSession, root: str, schema: StructType | None = N
     return reader.parquet(*folders) if folders else None
 
 
-def write_version(outputs: Mapping[str, DataFrame], root: str, overwrite: bool = False) -> str:
-    """Write named tables as a set under ``root``, which then is the current version; returns its folder.
+def write_next_version(spark: SparkSession, root: str, write: Callable[[str], None], overwrite: bool = False) -> str:
+    """Let ``write`` fill a new folder under ``root``, which then is the current version; returns that folder.
 
-    Fails if ``root`` has a version already, unless ``overwrite`` is set. The
-    new version takes over at once when all its tables are written; readers of
-    the old one are not disturbed, and its files stay.
+    Fails before anything is written if ``root`` has a version already, unless
+    ``overwrite`` is set. The new version takes over at once when ``write``
+    has returned; readers of the old one are not disturbed, and its files stay.
     """
-    spark = next(iter(outputs.values())).sparkSession
     versions = len(committed_folders(spark, root))
     if versions and not overwrite:
         raise OutputExistsError(f"{root} has outputs already; set overwrite to replace them")
+    if not commit_batch(spark, root, str(versions + 1), write):
+        raise OutputExistsError(f"another run has written to {root} at the same time")
+    return current_version(spark, root)
+
+
+def write_version(outputs: Mapping[str, DataFrame], root: str, overwrite: bool = False) -> str:
+    """Write named tables as the next version of ``root`` (see :func:`write_next_version`)."""
 
     def write(folder: str) -> None:
         for name, table in outputs.items():
             table.write.parquet(f"{folder}/{name}")
 
-    if not commit_batch(spark, root, str(versions + 1), write):
-        raise OutputExistsError(f"another run has written to {root} at the same time")
-    return current_version(spark, root)
+    return write_next_version(next(iter(outputs.values())).sparkSession, root, write, overwrite)
 
 
 def current_version(spark: SparkSession, root: str) -> str | None:

@@ -65,10 +65,16 @@ def test_classification_outputs_refuse_existing_targets(spark, tables_dir, scrat
 
     first = outputs.guarded_classification_outputs(spark, tables_dir, out_dir=f"{scratch}/cls")
     assert {r.table_name for r in first.collect()} == {"classified_payments", "payee_audit", "override_conflicts"}
+    paths = {r.table_name: r.path for r in first.collect()}
     with pytest.raises(storage.OutputExistsError):
         outputs.guarded_classification_outputs(spark, tables_dir, out_dir=f"{scratch}/cls")
-    with open(f"{scratch}/cls/payee_audit.csv") as fh:
+    with open(paths["payee_audit"]) as fh:
         assert fh.readline().startswith("audit_table,payee_type")
+    again = outputs.guarded_classification_outputs(spark, tables_dir, out_dir=f"{scratch}/cls", overwrite=True)
+    replaced = {r.table_name: r.path for r in again.collect()}
+    assert replaced.keys() == paths.keys() and not set(replaced.values()) & set(paths.values())
+    assert commits.current_version(spark, f"{scratch}/cls") in replaced["payee_audit"]
+    assert spark.read.parquet(paths["classified_payments"]).count() == spark.read.parquet(replaced["classified_payments"]).count()
 
 
 def test_loan_outputs_write_review_csv(spark, tables_dir, scratch):
