@@ -26,7 +26,7 @@ from pyspark.sql.streaming.stateful_processor import StatefulProcessor, Stateful
 from furrow.llm.texts import read_table
 from furrow.plans.tables import scratch_dir, table_path
 from furrow.sources.commits import commit_batch, read_committed
-from furrow.sources.storage import run_folder
+from furrow.sources.storage import filesystem, run_folder
 
 FILTERS = "ABCDE"  # short, repetitive, capitals, symbols, copy
 COPY = 1 << FILTERS.index("E")
@@ -35,6 +35,7 @@ MIN_DISTINCT_PERCENT = 50
 MAX_CAPITALS_PERCENT = 2
 CAPITALS, SYMBOLS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#$%&*|"
 BYTES_PER_BATCH = 64 << 30
+BYTES_PER_STATE = 1 << 30
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 NO_ID, LATER = (1 << 63) - 2, (1 << 63) - 1  # stand behind all ids
@@ -120,10 +121,18 @@ class FirstDocuments(StatefulProcessor):
         pass
 
 
-def state_session(spark: SparkSession) -> SparkSession:
-    """A session whose streams keep their state in RocksDB, on disk: the state grows with the distinct texts."""
+def state_session(spark: SparkSession, input_bytes: int = 0) -> SparkSession:
+    """A session whose streams keep their state on disk, in RocksDB: the state grows with the distinct texts.
+
+    A stream can't change its number of state partitions later, so it follows
+    the size of the input: one for each core at least, and for each
+    ``BYTES_PER_STATE`` of input. They take no disk before they need it.
+    """
     session = spark.newSession()
+    partitions = max(spark.sparkContext.defaultParallelism, -(-input_bytes // BYTES_PER_STATE))
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKS_DB)
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     return session
 
 
@@ -206,9 +215,10 @@ def audit_orders(counts: DataFrame) -> DataFrame:
 
 def filter_audit_report(spark: SparkSession, tables_dir: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """The audit of all documents, by source, read as a stream of files."""
-    out_dir, session = run_folder(scratch_dir(spark), "filter-audit"), state_session(spark)
-    schema = read_table(session, tables_dir, "documents").schema
-    path = table_path(tables_dir, "documents")
+    schema, path = read_table(spark, tables_dir, "documents").schema, table_path(tables_dir, "documents")
+    files, at = filesystem(spark, path)
+    session = state_session(spark, files.getContentSummary(at).getLength())
+    out_dir = run_folder(scratch_dir(spark), "filter-audit")
     pattern = f"{path[:-1]}[{path[-1]}]"  # a stream reads a table that is one file by a pattern only
     documents = session.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(pattern)
     count_failures(documents, read_table(session, tables_dir, "labels"), out_dir)
