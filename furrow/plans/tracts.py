@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from furrow.functions.text import match_name, pad_code
-from furrow.operators import boundary_match, enrich
+from furrow.operators import boundary_match, enrich, panel_regression
 from furrow.operators.summaries import money_sum
 from furrow.plans.payments import enriched_payments, ingested_payments, resolved_lookup
 from furrow.plans.tables import read_table, scratch_dir
@@ -54,6 +54,17 @@ def tract_year_panel(spark: SparkSession, tables_dir: str, out_dir: str | None =
     )
 
 
+def treatment_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How treatment of a census tract changes its payments, payees and dollars, from the tract and year panel.
+
+    Tract and year effects are held constant; standard errors allow for
+    correlation within tracts.
+    """
+    outcomes = ["payment_count", "payee_count", "total_amount"]
+    found = panel_regression.treatment_estimates(tract_year_panel(spark, tables_dir), outcomes, "treated", "census_tract", "panel_year")
+    return found.withColumnRenamed("units", "tracts")
+
+
 def tract_amounts_allocated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dollars per census tract after spreading payments without a tract over the tracts of their county.
 
