@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from furrow.functions.text import match_name, pad_code
-from furrow.operators import boundary_match, enrich, panel_regression
-from furrow.operators.summaries import money_sum
+from furrow.operators import boundary_match, enrich, neighbours, panel_regression
+from furrow.operators.summaries import money_sum, tract_amounts
 from furrow.plans.payments import enriched_payments, ingested_payments, resolved_lookup
 from furrow.plans.tables import read_table, scratch_dir
 from furrow.sources import storage
@@ -123,3 +123,18 @@ def boundary_tract_match(spark: SparkSession, tables_dir: str) -> DataFrame:
     return points.join(found, enrich.KEY, "left").select(
         enrich.KEY, "latitude", "longitude", "census_tract", "boundary_tract", outcome.alias("outcome"), "payment_count"
     )
+
+
+def tract_hot_spots(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Where program dollars cluster: each tract's dollars beside the mean of its neighbours'.
+
+    The mean of ``local_moran`` says how strong clustering is overall; it is
+    reported in ``overall.csv``, in ``out_dir`` or a new folder.
+    """
+    boundaries = read_table(spark, tables_dir, "tract_boundaries").select(F.col("geoid10").alias("GEOID10"), "geometry")
+    paid = tract_amounts(enriched_payments(spark, tables_dir)).withColumnRenamed("census_tract", "GEOID10")
+    totals = boundaries.select("GEOID10").join(paid, "GEOID10", "left").select("GEOID10", F.coalesce("total_amount", F.lit(0.0)).alias("total_amount"))
+    spots = neighbours.local_moran(totals.checkpoint(), neighbours.neighbours(boundaries, "GEOID10"), "GEOID10", "total_amount").checkpoint()
+    folder = out_dir or storage.run_folder(scratch_dir(spark), "tract-hot-spots")
+    storage.audit_csv(spots.agg(F.avg("local_moran").alias("mean_local_moran")), f"{folder.rstrip('/')}/overall.csv")
+    return spots.select("GEOID10", "total_amount", "neighbour_count", "neighbour_mean", "local_moran", "pattern")
