@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from furrow.functions.text import match_name
 from furrow.operators.ingest import type_payments
 from furrow.operators.summaries import MONEY_SCALE
 from furrow.sources.commits import commit_batch, committed_folder, read_committed
@@ -36,11 +35,11 @@ DAY_SCHEMA = f"payee_name_clean string, accounting_program_year string, payment_
 
 def limited_payments(raw: DataFrame) -> DataFrame:
     """The payments that count: those with a payee, program year, date and amount."""
-    typed = type_payments(raw)
-    return typed.select(
-        "source_row", match_name("formatted_payee_name").alias(PAYEE[0]), "accounting_program_year", "payment_date",
-        F.col("amount").try_cast(MONEY).alias("amount"),
-    ).dropna(subset=[*DAY, "amount"])
+    typed = F.struct(
+        F.upper("formatted_payee_name").alias(PAYEE[0]), "accounting_program_year", "payment_date", F.col("amount").try_cast(MONEY).alias("amount")
+    )
+    # As a generated row the cells are parsed once, not again for the filter.
+    return type_payments(raw).select("source_row", F.inline(F.array(typed))).dropna(subset=[*DAY, "amount"])
 
 
 def _add_up(days: DataFrame) -> DataFrame:
