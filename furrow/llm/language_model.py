@@ -161,27 +161,50 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _count_followers(sent, end: int):
-    """How often each token of a shared class follows each class: counts per task, sent on whenever many have gathered."""
+    """How often each token of a shared class follows each class.
+
+    Frequent tokens are counted by number, once for the task; the counts of the
+    others are sent on whenever many have gathered.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(sent.value)
+        names = pa.array([token for token, _ in sent.value], pa.binary())
+        numbers = np.empty(0, np.int64)  # token times CLASSES plus the class before it
+        times = np.empty(0, np.int64)
+        waiting: list[np.ndarray] = []
         counts: Counter[tuple[bytes, int]] = Counter()
 
-        def rows() -> pa.RecordBatch:
+        def rows(words: pa.Array, before: list[int] | np.ndarray, n: list[int] | np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([words, pa.array(before, pa.int32()), pa.array(n, pa.int64())], ["token", "before", "times"])
+
+        def rare_rows() -> pa.RecordBatch:
             words, before = zip(*counts, strict=True) if counts else ((), ())
-            columns = [pa.array(words, pa.binary()), pa.array(before, pa.int32()), pa.array(counts.values(), pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, ["token", "before", "times"])
+            return rows(pa.array(words, pa.binary()), before, list(counts.values()))
+
+        def add_up() -> tuple[np.ndarray, np.ndarray]:
+            found, n = np.unique(np.concatenate([*waiting, numbers[:0]]), return_counts=True)
+            merged, at = np.unique(np.concatenate([numbers, found]), return_inverse=True)
+            return merged, np.bincount(at, np.concatenate([times, n]), len(merged)).astype(np.int64)
 
         for batch in batches:
             for text in batch.column(0):
                 words = tokens(text.as_py())
-                _, classes = vocabulary.look_up(words)
-                before = np.concatenate([[end], classes[:-1]]).tolist()
-                counts.update((words[i], before[i]) for i in np.flatnonzero(classes >= OWN_CLASSES).tolist())
+                at, classes = vocabulary.look_up(words)
+                before = np.concatenate([[end], classes[:-1]])
+                shared = classes >= OWN_CLASSES
+                looked_up = shared & (at >= 0)
+                waiting.append(at[looked_up] * CLASSES + before[looked_up])
+                counts.update((words[i], int(before[i])) for i in np.flatnonzero(shared & (at < 0)))
                 if len(counts) > FLUSH_TOKENS:
-                    yield rows()
+                    yield rare_rows()
                     counts.clear()
-        yield rows()
+            if sum(map(len, waiting)) > FLUSH_TOKENS:
+                numbers, times = add_up()
+                waiting.clear()
+        numbers, times = add_up()
+        yield rows(names.take(pa.array(numbers // CLASSES)), numbers % CLASSES, times)
+        yield rare_rows()
 
     return run
 
@@ -222,18 +245,25 @@ def _sum_weights(contexts: np.ndarray):
     return run
 
 
+class _Index(dict):
+    """-1 for a missing token; as fast as a plain lookup for the others."""
+
+    def __missing__(self, token: bytes) -> int:
+        return -1
+
+
 class Vocabulary:
     """The frequent tokens with their counts and classes; other tokens' classes by rule."""
 
     def __init__(self, frequent: list[tuple[bytes, int]]) -> None:
-        self.index = {token: i for i, (token, _) in enumerate(frequent)}
+        self.index = _Index((token, i) for i, (token, _) in enumerate(frequent))
         self.counts = np.array([n for _, n in frequent], np.int64)
         own = min(OWN_CLASSES, len(frequent))
         self.classes = np.array([*range(own), *(shared_class(t) for t, _ in frequent[own:])], np.int64)
 
     def look_up(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Index (-1 for tokens that aren't frequent) and class of each token."""
-        at = np.fromiter((self.index.get(w, -1) for w in words), np.int64, len(words))
+        at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
         classes = self.classes[at] if len(self.classes) else np.zeros(len(words), np.int64)
         rare = np.flatnonzero(at < 0)
         classes[rare] = [shared_class(words[i]) for i in rare]
@@ -297,6 +327,22 @@ def _score(sent, sent_vectors, model: LogBilinearModel, contexts: np.ndarray, lo
     return run
 
 
+def frequent_tokens(counts: DataFrame, most: int) -> DataFrame:
+    """The tokens that occur most often, at most ``most`` of them, without sorting: those above a common count.
+
+    Counts are looked at in steps of one per cent, so a few thousand numbers
+    tell where the limit lies.
+    """
+    step = F.floor(F.log2("n") * 64)
+    left, least = most, None
+    for row in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        left -= row["count"]
+        if left < 0:
+            break
+        least = row["step"]
+    return counts.where(F.lit(False) if least is None else step >= least)
+
+
 def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Score every text by a model of the texts that aren't held out.
 
@@ -316,8 +362,8 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     counts = training.mapInArrow(_count_tokens, "token binary, n long").groupBy("token").agg(F.sum("n").alias("n"))
     counts = counts.checkpoint()
     n_tokens, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "token").limit(FREQUENT_TOKENS).toArrow()
-    frequent = list(zip(top["token"].to_pylist(), top["n"].to_pylist(), strict=True))
+    top = frequent_tokens(counts, FREQUENT_TOKENS).toArrow()
+    frequent = sorted(zip(top["token"].to_pylist(), top["n"].to_pylist(), strict=True), key=lambda t: (-t[1], t[0]))
     sent = spark.sparkContext.broadcast(frequent)
     own = [token for token, _ in frequent[:OWN_CLASSES]]
     end = own.index(END) if END in own else shared_class(END)
@@ -344,11 +390,10 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     for at, weight in weights.groupBy("at").agg(F.sum("weight")).collect():
         mass[at] += weight
     log_mass = np.log10(mass).reshape(SHARED_CLASSES, CLASSES)
-    top = counts.where("vector IS NOT NULL").orderBy(F.desc("n"), "token").limit(FREQUENT_TOKENS).select("token", "vector").toArrow()
+    top = frequent_tokens(counts, FREQUENT_TOKENS).where("vector IS NOT NULL").select("token", "vector").toArrow()
     place = {token: i for i, (token, _) in enumerate(frequent)}
     looked_up = np.zeros((len(frequent), VECTOR_SIZE), np.float32)
-    at = np.array([place.get(token, -1) for token in top["token"].to_pylist()], int)
-    looked_up[at[at >= 0]] = top["vector"].combine_chunks().flatten().to_numpy().reshape(-1, VECTOR_SIZE)[at >= 0]
+    looked_up[[place[token] for token in top["token"].to_pylist()]] = top["vector"].combine_chunks().flatten().to_numpy().reshape(-1, VECTOR_SIZE)
     sent_vectors = spark.sparkContext.broadcast(looked_up)
 
     # The number of a row is the same whenever its partition is read again.
