@@ -5,7 +5,9 @@ lines: first by their number of words, then by their leading words. In a leaf,
 lines that agree in most words are one template, and the words that differ
 become variable fields too. Lines of a few words have no variable fields: they
 must agree in every word. A template that recurs across documents is
-boilerplate.
+boilerplate. Ordinary short lines recur as well, the more the larger the corpus;
+what tells ``All rights reserved.`` from ``And then?`` is its fixed place, equally
+far from the beginning or the end of nearly every text.
 
 A document that was copied repeats all its lines, and none of them is
 boilerplate for that. So near duplicates among the documents that share a
@@ -30,6 +32,7 @@ MIN_DOCS = 10
 MIN_WORDS = 4
 LEADING_WORDS = 3
 SIMILARITY = 0.75
+FIXED_PLACE = 0.8  # share of its documents in which a short line must stand at its usual place
 MAX_BROADCAST_LEAVES = 1_000_000
 MAX_BROADCAST_KEYS = 1_000_000
 FIELD = "<*>"
@@ -41,13 +44,17 @@ ENOUGH_WORDS = f"\\A[\\x20\\x09-\\x0D]*+(?:[^\\x20\\x09-\\x0D]++[\\x20\\x09-\\x0
 
 
 def lines_of(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """``key``, ``line_no``, ``masked`` (words of the line as one string) and ``leaf``."""
+    """``key``, ``line_no``, ``masked`` (words of the line as one string), ``leaf`` and ``place``.
+
+    ``place`` is the distance of a short line from the nearer end of the text, null for others.
+    """
 
     def numbered(lines: Column) -> Column:
         return F.transform(
             lines,
             lambda line, i: F.struct(
                 i.alias("line_no"),
+                F.least(i, F.size(lines) - 1 - i).alias("place"),
                 word_array(masked(line)).alias("words"),
             ),
         )
@@ -66,6 +73,7 @@ def lines_of(docs: DataFrame, key: str, text: str) -> DataFrame:
         "line_no",
         F.xxhash64(F.size("words"), F.slice("words", 1, LEADING_WORDS)).alias("leaf"),
         F.array_join("words", " ").alias("masked"),
+        F.when(F.size("words") < MIN_WORDS, F.col("place")).alias("place"),
     )
 
 
@@ -123,17 +131,25 @@ def recurring_lines(
         .mapInArrow(_grow_tree(similarity), "leaf long, masked string, template int")
         .checkpoint()
     )
-    placed = candidates.join(members, ["leaf", "masked"]).select("leaf", "template", "key", "line_no")
-    shared = placed.join(_held_by(placed, "key", min_docs), ["leaf", "template"]).checkpoint()
+    placed = candidates.join(members, ["leaf", "masked"]).select("leaf", "template", "key", "line_no", "place")
+    shared = placed.join(_held_by(placed, min_docs), ["leaf", "template"]).checkpoint()
     groups = _copy_groups(docs, shared.select("key").distinct(), key, text)
-    recurring = _held_by(shared.join(groups, "key"), "copies", min_docs)
+    recurring = _boilerplate(shared.join(groups, "key"), min_docs)
     return shared.join(recurring, ["leaf", "template"]).select(F.col("key").alias(key), "line_no")
 
 
-def _held_by(placed: DataFrame, holder: str, least: int) -> DataFrame:
-    """The templates with at least ``least`` different values of ``holder``."""
-    pairs = placed.groupBy("leaf", "template", holder).count()
-    return pairs.groupBy("leaf", "template").agg(F.count("*").alias("n")).where(F.col("n") >= least).drop("n").checkpoint()
+def _held_by(placed: DataFrame, min_docs: int) -> DataFrame:
+    """The templates that at least ``min_docs`` documents have, copies included."""
+    pairs = placed.groupBy("leaf", "template", "key").count()
+    return pairs.groupBy("leaf", "template").agg(F.count("*").alias("n")).where(F.col("n") >= min_docs).drop("n").checkpoint()
+
+
+def _boilerplate(shared: DataFrame, min_docs: int) -> DataFrame:
+    """The templates that at least ``min_docs`` groups of copies have, short ones at a fixed place."""
+    once = shared.groupBy("leaf", "template", "copies").agg(F.min("place").alias("place"))
+    places = once.groupBy("leaf", "template", "place").agg(F.count("*").alias("n"))  # one place, null, for longer lines
+    held = places.groupBy("leaf", "template").agg(F.sum("n").alias("n"), F.max("n").alias("usual"))
+    return held.where((F.col("n") >= min_docs) & (F.col("usual") >= FIXED_PLACE * F.col("n"))).select("leaf", "template").checkpoint()
 
 
 def _copy_groups(docs: DataFrame, keys: DataFrame, key: str, text: str) -> DataFrame:
@@ -150,8 +166,8 @@ def drop_recurring_lines(
 ) -> DataFrame:
     """``docs`` with the recurring lines taken out of ``text``, and their numbers in ``dropped_lines``.
 
-    Lines with fewer than ``MIN_WORDS`` words recur only word for word; blank
-    lines always stay. A text of nothing but boilerplate becomes empty; null
+    Lines with fewer than ``MIN_WORDS`` words must recur word for word, and at a
+    fixed place of the text; blank lines always stay. A text of nothing but boilerplate becomes empty; null
     texts stay null. Repeated rows are one document and all stay; rows with a
     null key stay as they are and count for nothing. A column named ``dropped_lines`` is replaced; all others stay.
     """

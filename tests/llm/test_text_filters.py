@@ -88,6 +88,33 @@ def test_short_lines_recur_word_for_word(spark):
     assert len(rows) == 12 and all(r.dropped_lines == [1] for r in rows)
 
 
+def test_ordinary_short_lines_stay(spark):
+    r = random.Random(6)
+    texts = []
+    for i in range(60):
+        body = [prose(12, 60 * i + j) for j in range(12)]
+        for line in ("And.", "The end of", "Why?"):
+            body.insert(r.randrange(len(body) + 1), line)
+        texts.append("\n".join(["All rights reserved.", *body] if i % 2 else [*body, "All rights reserved."]))
+    rows = {x.doc_id: x.dropped_lines for x in lines.drop_recurring_lines(table(spark, texts)).collect()}
+    assert rows == {i: [0] if i % 2 else [15] for i in range(60)}
+
+
+def test_stages_keep_one_of_identical_rows_and_the_columns_of_the_input(spark, scratch):
+    good = "The sea was calm and the boats came in with the tide while we sat on the wall and ate our bread in the sun."
+    schema = "doc_id long, text string, quality string, kept int, dropped_lines int, leaks string"
+    rows = [(i, f"{good} {prose(40, i)}", "mine", 5, 6, "own") for i in range(3)]
+    docs = spark.createDataFrame(rows * 2, schema)
+    spark.createDataFrame([(1, prose(30, 900))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    first_of_each = corpus_pipeline.keep_one_of_each(spark, docs, scratch)
+    assert sorted(map(tuple, first_of_each.collect())) == rows
+    for stage in (corpus_pipeline.drop_boilerplate, corpus_pipeline.drop_contaminated):
+        kept = stage(spark, docs, scratch)
+        assert kept.columns == docs.columns and sorted(map(tuple, kept.collect())) == sorted(rows * 2)
+    judged = corpus_pipeline.keep_good_texts(spark, spark.createDataFrame([(1, good, "mine", 5, 6, "own")], schema), scratch)
+    assert [tuple(x) for x in judged.collect()] == [(1, good, "mine", 5, 6, "own")]
+
+
 def test_documents_without_an_id_stay(spark):
     docs = table(spark, [prose(60, 1), prose(60, 1), prose(60, 2)])
     docs = docs.union(spark.createDataFrame([(None, prose(60, 3), "x", 1)], SCHEMA))
