@@ -17,29 +17,45 @@ from furrow.llm.texts import read_table, word_array
 from furrow.plans.tables import scratch_dir
 
 
+def set_aside(docs: DataFrame, *names: str) -> DataFrame:
+    """``docs`` with columns of these names renamed, so that an operator's result doesn't replace them."""
+    return docs.withColumnsRenamed({c: f"_input_{c}" for c in names if c in docs.columns})
+
+
+def put_back(found: DataFrame, columns: list[str]) -> DataFrame:
+    """The input's ``columns`` of a result, under their own names again."""
+    return found.select([F.col(f"_input_{c}").alias(c) if f"_input_{c}" in found.columns else F.col(c) for c in columns])
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that the quality rules reject."""
-    return quality.judge_texts(docs).where("kept").select(docs.columns)
+    judged = quality.judge_texts(set_aside(docs, "quality", "base_failed", "kept"))
+    return put_back(judged.where("kept"), docs.columns)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take recurring lines out of the texts; a document of nothing else is dropped."""
-    cleaned = lines.drop_recurring_lines(docs)
+    cleaned = lines.drop_recurring_lines(set_aside(docs, "dropped_lines"))
     emptied = (F.size("dropped_lines") > 0) & (F.trim("text") == "")
-    return cleaned.where(~emptied).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return put_back(cleaned.where(~emptied).withColumn("n_chars", F.length("text").cast("long")), docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates, and all documents without an id."""
-    first = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    kept = docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """Keep the first document of each group of near duplicates, and all documents without an id.
+
+    Of repeated rows with one id one stays.
+    """
+    found = simhash.near_duplicates(docs).where("doc_id = component_id").groupBy("doc_id").count().checkpoint()
+    kept = docs.join(found.select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    if not found.where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["doc_id"])
     return kept.union(docs.where("doc_id IS NULL"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
-    marked = contamination.mark_contamination(docs, read_table(spark, tables_dir, "benchmark"))
-    return marked.where(F.size("leaks") == 0).select(docs.columns)
+    marked = contamination.mark_contamination(set_aside(docs, "leaks"), read_table(spark, tables_dir, "benchmark"))
+    return put_back(marked.where(F.size("leaks") == 0), docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
