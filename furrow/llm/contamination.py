@@ -8,17 +8,20 @@ edit distance between the whole item and the text. Short items must occur
 exactly, and as whole words.
 
 The items are a stated query set: they are read in blocks of bounded size, and
-each block's automaton goes to all tasks. The documents are never shuffled.
+each block's automaton goes to all tasks. One block is searched while the
+documents pass by. More are searched one after the other, so that never more
+than one is in memory, and the texts with hits are joined to the documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache, reduce
+from itertools import chain
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from furrow.llm.texts import read_table
@@ -159,13 +162,26 @@ def mark_contamination(
     """
     if not 0 <= error_share < 0.5:
         raise ValueError("error_share must be at least 0 and below 0.5")
-    found = [
+    spark = docs.sparkSession
+    blocks = item_blocks(items, item_key, item_text, block_chars)
+    first, second = next(blocks, None), next(blocks, None)
+    if first is None:
+        return docs.withColumn("leaks", F.array().cast(HITS))
+
+    def search(block: list[tuple[int, str]]) -> Column:
         # not "deterministic", or Spark would search once for the filter and again for the result
-        F.arrow_udf(_search(docs.sparkSession, block, error_share), HITS).asNondeterministic()(F.col(text))
-        for block in item_blocks(items, item_key, item_text, block_chars)
+        return F.arrow_udf(_search(spark, block, error_share), HITS).asNondeterministic()(F.col(text))
+
+    if second is None:
+        return docs.withColumn("leaks", search(first))
+    digest = F.sha2(F.col(text), 256)
+    found = [
+        docs.select(digest.alias("digest"), search(block).alias("leaks")).where(F.size("leaks") > 0).checkpoint()
+        for block in chain([first, second], blocks)
     ]
-    leaks = reduce(lambda a, b: F.concat(a, b), found) if found else F.array().cast(HITS)
-    return docs.withColumn("leaks", leaks)
+    once = reduce(DataFrame.unionByName, found).distinct().groupBy("digest").agg(F.flatten(F.collect_list("leaks")).alias("leaks"))
+    rows = docs.drop("leaks").select(F.struct("*").alias("row"), digest.alias("digest"))
+    return rows.join(once, "digest", "left").select("row.*", F.coalesce("leaks", F.array().cast(HITS)).alias("leaks"))
 
 
 def contamination_report(spark: SparkSession, tables_dir: str) -> DataFrame:

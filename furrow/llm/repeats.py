@@ -13,8 +13,10 @@ it also starts earlier (smaller key, or same key and earlier start).
 
 Groups of equal anchors or windows are reduced to their first member within
 each batch of rows before the shuffle, so a passage that a third of all
-documents share is a row per batch there. Sequences are compared by 64-bit
-hashes.
+documents share is a row per batch there. An anchor that stands in many
+different surroundings, such as a common phrase, is two rows per batch: those
+prove to all other batches that it recurs, and the rest are spread by their
+surroundings. Sequences are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -98,6 +100,15 @@ def _spread(key: np.ndarray, start: np.ndarray) -> np.ndarray:
     return _mixed(key.astype(np.uint64) * np.uint64(BASE) + start.astype(np.uint64))
 
 
+def between(gram: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """True for all rows of a gram but those with its smallest and its largest reach."""
+    order = np.lexsort((reach, gram))
+    new = gram[order][1:] != gram[order][:-1]
+    inner = np.empty(len(gram), bool)
+    inner[order] = ~np.concatenate([[True], new]) & ~np.concatenate([new, [True]])
+    return inner
+
+
 def _seeds(length: int, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,8 +126,10 @@ def _seeds(length: int, size: int):
                 gram, reach, key, at = (np.concatenate(x) for x in zip(*parts, strict=True))
                 known = later_copies(reach, key, at)
                 gram = np.where(known, _spread(key, at), gram)
-                columns = [gram.view(np.int64), reach.view(np.int64), key, at.astype(np.int32), known]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["gram", "reach", "key", "at", "known"])
+                recurs = between(gram, reach)
+                gram = np.where(recurs, _mixed(gram * np.uint64(BASE) + reach), gram)
+                columns = [gram.view(np.int64), reach.view(np.int64), key, at.astype(np.int32), known, recurs]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["gram", "reach", "key", "at", "known", "recurs"])
 
     return run
 
@@ -185,13 +198,13 @@ def repeated_passages(
     if not 1 <= anchor <= length:
         raise ValueError("anchor must be between 1 and length words")
     texts = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text")).where("key IS NOT NULL")
-    seeds = texts.mapInArrow(_seeds(length, anchor), "gram long, reach long, key long, at int, known boolean")
+    seeds = texts.mapInArrow(_seeds(length, anchor), "gram long, reach long, key long, at int, known boolean, recurs boolean")
     same_reach = Window.partitionBy("gram", "reach").orderBy("key", "at")
     same_anchor = Window.partitionBy("gram")
     seeds = (
         seeds.withColumn("copy", F.rank().over(same_reach) > 1)
         .withColumn("elsewhere", F.min("reach").over(same_anchor) != F.max("reach").over(same_anchor))
-        .where("known OR copy OR elsewhere")
+        .where("known OR recurs OR copy OR elsewhere")
         .groupBy("key")
         .agg(F.collect_list(F.struct("at", (F.col("known") | F.col("copy")).alias("known"))).alias("found"))
     )

@@ -210,6 +210,17 @@ def test_repeats_equal_brute_force(spark, seed):
         assert sum(b - a for a, b in rows[i].passages) == len(gone)
 
 
+def test_common_phrase_takes_two_rows_a_batch(spark):
+    phrase = "it goes without saying that all"
+    texts = [f"{prose(30, i)} {phrase} {prose(30, 1000 + i)}" for i in range(400)]
+    texts += [texts[7], f"new start {texts[9]}"]
+    docs = table(spark, texts).repartition(4)
+    batches = docs.select("doc_id", "text").mapInArrow(repeats._seeds(20, 6), "gram long, reach long, key long, at int, known boolean, recurs boolean")
+    assert batches.groupBy("gram").count().agg(F.max("count")).first()[0] <= 8
+    removed = {r.doc_id: r.n_removed for r in repeats.remove_repeats(docs).collect() if r.n_removed}
+    assert removed == {400: 66, 401: 66}
+
+
 def test_repeated_rows_are_one_document(spark):
     text = prose(60, 9)
     docs = table(spark, [text]).union(table(spark, [text])).union(table(spark, [text], first=5))
@@ -250,6 +261,33 @@ def test_contamination_finds_edited_items(spark):
     assert contamination.mark_contamination(table(spark, texts), items.limit(0)).where(F.size("leaks") > 0).count() == 0
 
 
+@pytest.mark.parametrize("block_chars", [150, contamination.BLOCK_CHARS])
+def test_contamination_equals_an_exhaustive_search(spark, block_chars):
+    r = random.Random(21)
+    items = {i: prose(r.randint(6, 12), 300 + i) for i in range(12)}
+
+    def edited(text):
+        for _ in range(r.randint(0, 5)):
+            at = r.randrange(len(text))
+            text = text[:at] + r.choice(["", "x", text[at] + "y"]) + text[at + 1 :]
+        return text
+
+    texts = [" ".join([prose(5, i), *(edited(r.choice(list(items.values()))) for _ in range(r.randint(0, 2)))]) for i in range(40)]
+    texts += [texts[0], texts[1], None]
+    table_of_items = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    docs = table(spark, texts).withColumn("leaks", F.lit(1)).withColumn("digest", F.lit("mine"))
+    rows = contamination.mark_contamination(docs, table_of_items, block_chars=block_chars).collect()
+    assert len(rows) == len(texts) and {x.digest for x in rows} == {"mine"}
+    hits = 0
+    for row in rows:
+        text = contamination.normal_form(row.text)
+        exact = {i: edit_distance_in(contamination.normal_form(item), text) for i, item in items.items()}
+        want = {i: d for i, d in exact.items() if d <= int(len(contamination.normal_form(items[i])) * contamination.ERROR_SHARE)}
+        assert {x.item: x.distance for x in row.leaks} == want
+        hits += any(want.values())
+    assert hits > 3
+
+
 def test_short_items_are_found_as_whole_words(spark):
     items = spark.createDataFrame([(1, "Who wrote  Faust?"), (2, "art"), (3, " ")], "item_id long, text string")
     docs = table(spark, ["Quiz: who wrote faust? Goethe", "who wrote Fausts?", "a party, then art.", "the start"])
