@@ -23,7 +23,7 @@ from furrow.operators.joins import broadcast_if_small
 
 def _words(*keywords: str) -> str:
     """A case-insensitive pattern matching any keyword as whole words."""
-    return "(?iU)" + "|".join(rf"\b{k}\b" for k in keywords)
+    return rf"(?iU)\b(?:{'|'.join(keywords)})\b"
 
 
 # Keyword families, matched as whole words on the clean upper-case name.

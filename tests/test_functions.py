@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from furrow.functions import text
 from furrow.functions import (
     address_key,
     clean_text,
@@ -122,3 +123,11 @@ def test_snake_case_headers_and_repeats():
 
     assert snake_case(["State FSA Code", "Zip  Code", "zip_code", "", "Payee-Name"]) == [
         "state_fsa_code", "zip_code", "zip_code_2", "x", "payee_name"]
+
+
+def test_cells_are_parsed_by_code_that_the_jvm_compiles(spark):
+    cells = spark.range(1).select(F.col("id").cast("string").alias("c"))
+    for parse in (text.parse_mdy, text.parse_amount, text.clean_text):
+        stages = cells.select(parse("c"))._jdf.queryExecution().debug().codegenToSeq()
+        sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+        assert sizes and max(sizes) < 8000  # bytes of a method beyond which the JVM only interprets it
