@@ -14,7 +14,8 @@ same rows.
 
 Per batch the work is one anti-join of the batch's distinct keys against the
 known answers, one join with the answer source for the pending keys, and one
-join of the batch with the answers it needs. Every ``SNAPSHOT_BATCHES`` batches
+join of the batch with all answers. A batch that arrives as one large file is
+spread over all cores first. Every ``SNAPSHOT_BATCHES`` batches
 the answers so far are merged into one table, so a batch opens a bounded
 number of folders however long the stream has run.
 """
@@ -30,6 +31,7 @@ from pyspark.sql.streaming import StreamingQuery
 from furrow.operators import enrich, ingest
 from furrow.operators.checks import DataCheckError
 from furrow.sources.commits import commit_batch, committed_folder, read_committed
+from furrow.sources.storage import spread_scan
 
 KEY = enrich.KEY
 BATCH = "batch_id"
@@ -41,6 +43,9 @@ OUTPUT_COLUMNS = [
     "address_latitude", "address_longitude", "census_tract", "is_po_box",
 ]
 
+# What a batch's rows need for that, besides the answers.
+BATCH_COLUMNS = ["source_row", KEY, "address_street"]
+
 LookupFn = Callable[[DataFrame], DataFrame]
 
 
@@ -98,16 +103,15 @@ class IncrementalEnricher:
             folders = self.answer_folders(spark, batch_id)
             merged = spark.read.parquet(*folders).select(*enrich.LOOKUP_COLUMNS)
             commit_batch(spark, self.snapshot_dir, batch, lambda folder: merged.write.parquet(folder))
-        # The batch is read twice (its keys, then its rows); keep it cached for the two passes.
-        rows = ingest.ingest_payments(raw_batch).persist()
+        # The batch is read twice (its keys, then its rows); keep what both passes need.
+        rows = ingest.ingest_payments(spread_scan(raw_batch, "source_row")).select(*BATCH_COLUMNS).persist()
         known = self.known_answers(spark, batch_id)
         keys = rows.select(KEY).filter(F.col(KEY).isNotNull()).distinct()
         found = self.lookup(keys.join(known.select(KEY), KEY, "left_anti")).withColumn(BATCH, F.lit(batch_id).cast("long"))
         commit_batch(spark, self.lookup_dir, batch, lambda folder: found.write.parquet(folder))
         new = spark.read.parquet(committed_folder(spark, self.lookup_dir, batch))
         answers = known.unionByName(new.select(*enrich.LOOKUP_COLUMNS))
-        needed = answers.join(keys, KEY, "left_semi")
-        enriched = enrich.attach_lookup(rows, needed).select(*OUTPUT_COLUMNS)
+        enriched = enrich.attach_lookup(rows, answers).select(*OUTPUT_COLUMNS)
         commit_batch(spark, self.enriched_dir, batch, lambda folder: enriched.write.parquet(folder))
         rows.unpersist()
 

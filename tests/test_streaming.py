@@ -83,3 +83,18 @@ def test_restart_resumes_after_the_last_finished_batch(spark, tables_dir, scratc
     lookup = enrich_stream.read_lookup(spark, f"{scratch}/out")
     assert lookup.select("batch_id").distinct().count() == 4
     assert lookup.count() == lookup.select("address_geocode_key").distinct().count()
+
+
+def test_a_batch_in_one_file_is_worked_on_by_all_cores(spark, tables_dir, scratch):
+    answers = enrich_stream.answers_lookup(payments.reply_lookup(spark, tables_dir))
+    stored = spark.sparkContext._jsc.getPersistentRDDs
+    before, partitions = set(stored()), []
+
+    def lookup(pending):
+        pending.count()
+        partitions.extend(rdd.getNumPartitions() for key, rdd in stored().items() if key not in before)
+        return answers(pending)
+
+    raw = spark.read.parquet(f"{tables_dir}/farm_payments.parquet").coalesce(1)
+    enrich_stream.IncrementalEnricher(payments.cached_lookup(spark, tables_dir), lookup, f"{scratch}/out")(raw, 0)
+    assert max(partitions) >= spark.sparkContext.defaultParallelism > 1
