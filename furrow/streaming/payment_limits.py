@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from furrow.operators.ingest import type_payments
 from furrow.operators.summaries import MONEY_SCALE
 from furrow.sources.commits import commit_batch, committed_folder, read_committed
+from furrow.sources.storage import spread_scan
 
 PAYMENT_LIMIT = 125_000
 SNAPSHOT_BATCHES = 50
@@ -103,7 +104,7 @@ class LimitWatcher:
         if batch_id and batch_id % self.snapshot_batches == 0:
             merged = _add_up(self.known_days(spark, batch_id))
             commit_batch(spark, self.snapshots, batch, lambda folder: merged.write.parquet(folder))
-        commit_batch(spark, self.payments, batch, lambda folder: limited_payments(raw_batch).write.parquet(folder))
+        commit_batch(spark, self.payments, batch, lambda folder: limited_payments(spread_scan(raw_batch, "source_row")).write.parquet(folder))
         arrived = spark.read.schema(PAYMENT_SCHEMA).parquet(committed_folder(spark, self.payments, batch))
         received = F.greatest("amount", F.lit(0).cast(MONEY))
         sums = arrived.groupBy(*DAY).agg(F.sum("amount").cast(MONEY).alias("total"), F.sum(received).cast(MONEY).alias("received"), F.count("*").alias("n"))

@@ -10,6 +10,7 @@ from decimal import Decimal
 import pytest
 
 from furrow.operators.ingest import RAW_PAYMENT_COLUMNS
+from furrow.sources.commits import read_committed
 from furrow.streaming import payment_limits
 from furrow.streaming.payment_limits import LimitWatcher, read_crossings, read_reports, watch_limits
 
@@ -82,3 +83,9 @@ def test_nothing_arrived(spark, scratch):
     assert result(spark, scratch, 1) == {} and read_reports(spark, scratch) is None
     LimitWatcher(scratch)(frame(spark, []), 0)
     assert result(spark, scratch, 1) == {}
+
+
+def test_a_batch_in_one_file_is_read_by_all_cores(spark, scratch):
+    LimitWatcher(scratch)(frame(spark, payments()).coalesce(1), 0)
+    stored = read_committed(spark, f"{scratch}/payments")
+    assert len(stored.inputFiles()) == spark.sparkContext.defaultParallelism > 1
