@@ -119,3 +119,17 @@ def test_unique_addresses_first_spelling_and_ordinals(spark):
     out = [(r.address_id, r.address_geocode_key, r.address_street, r.n_rows)
            for r in enrich.unique_addresses(df).orderBy("address_ordinal").collect()]
     assert out == [("ADDR_1", "K1", "1 Main St", 2), ("ADDR_2", "K2", "2 elm st", 1)]
+
+
+def test_replies_of_one_file_are_parsed_by_all_cores(spark):
+    rows = [(i, "payments", 200, f'"{i}","1 OAK ST, TOWN, WI, 50000","No_Match"', None) for i in range(400)]
+    replies = spark.createDataFrame(rows, "reply_id long, request_set string, http_status int, body string, received_at timestamp").coalesce(1)
+    per_task = enrich.reply_parse(replies).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 400
+    assert max(r["count"] for r in per_task) < 200
+
+
+def test_usable_replies_start_with_text_other_than_markup(spark):
+    bodies = {"a": True, "  \n a <": True, "<html>": False, "\n <html>": False, " 　\n": False, "": False, None: False}
+    replies = spark.createDataFrame([(200, b, ok) for b, ok in bodies.items()], "http_status int, body string, ok boolean")
+    assert replies.where(enrich.successful_replies(replies).eqNullSafe(F.col("ok"))).count() == len(bodies)
