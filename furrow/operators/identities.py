@@ -128,6 +128,20 @@ def _pairs(records: DataFrame, by: list[str]) -> DataFrame:
     return left.join(right, by).where("id_a < id_b").drop(*by)
 
 
+def sharing_signatures(records: DataFrame) -> DataFrame:
+    """Every pair of records with a signature in common, once.
+
+    A record has more signatures than its name has characters, so only its
+    number goes along with each; names and addresses join the pairs found.
+    """
+    signed = records.select("id", F.explode(signatures(F.col("name"), F.col("address"))).alias("signature"))
+    pairs = signed.withColumnRenamed("id", "id_a").join(signed.withColumnRenamed("id", "id_b"), "signature")
+    pairs = pairs.where("id_a < id_b").select("id_a", "id_b").distinct()
+    for side in "ab":
+        pairs = pairs.join(records.select(*[F.col(c).alias(f"{c}_{side}") for c in ("id", "name", "address")]), f"id_{side}")
+    return pairs
+
+
 def strangers(records: DataFrame) -> DataFrame:
     """About as many random pairs as records, each within one ZIP region (first digit), however many records it has."""
     area = F.left(zip_area(F.col("address")), F.lit(1)).alias("area")
@@ -159,8 +173,7 @@ def link_payees(records: DataFrame, name: str = "payee_name", address: str = "ad
         records.select(F.col(name).alias("name"), F.col(address).alias("address")).dropna().distinct()
         .select(F.monotonically_increasing_id().alias("id"), "name", "address").checkpoint()
     )
-    signed = numbered.select("*", F.explode(signatures(F.col("name"), F.col("address"))).alias("signature"))
-    compared = _pairs(signed, ["signature"]).distinct().checkpoint()
+    compared = sharing_signatures(numbered).checkpoint()
     probability = match_probabilities(_pattern_counts(compared), _pattern_counts(strangers(numbered)))
     names, addresses = name_agreement(F.col("name_a"), F.col("name_b")), address_agreement(F.col("address_a"), F.col("address_b"))
     sure = F.lit(False)
