@@ -116,17 +116,29 @@ def flag_col(family: str) -> str:
     return f"flag_{family}"
 
 
+def _keywords(pattern: str) -> str | None:
+    """The keywords of a pattern made by :func:`_words`, else None."""
+    found = re.fullmatch(r"\(\?iU\)\\b\(\?:([\w |]+)\)\\b", pattern)
+    return found and found[1]
+
+
 def rule_flags(df: DataFrame, name_col: str = "formatted_payee_name", rules: RuleSet = DEFAULT_RULES) -> DataFrame:
     """Add ``payee_name_clean``, one non-null flag per family and ``rule_overlap_count``.
 
     A null name is matched as empty text, so only ``flag_missing_name`` fires.
+    Most names are people's and hold no keyword at all, which one search for
+    all of them tells; only the others are searched family by family.
     """
     require_columns(df, [name_col], "payee rows")
     named = df.withColumn("payee_name_clean", match_name(name_col))
     text = F.coalesce(F.col("payee_name_clean"), F.lit(""))
-    flags: dict[str, Column] = {flag_col(f): text.rlike(p) for f, p in rules.patterns.items()}
+    keywords = {f: k for f, p in rules.patterns.items() if (k := _keywords(p))}
+    named = named.withColumn("_has_keyword", text.rlike(_words(*keywords.values())) if keywords else F.lit(False))
+    flags: dict[str, Column] = {
+        flag_col(f): F.col("_has_keyword") & text.rlike(p) if f in keywords else text.rlike(p) for f, p in rules.patterns.items()
+    }
     flags[flag_col("missing_name")] = F.col("payee_name_clean").isNull()
-    flagged = named.withColumns(flags)
+    flagged = named.withColumns(flags).drop("_has_keyword")
     overlap = None
     for group in rules.overlap_groups:
         hit = F.lit(False)
