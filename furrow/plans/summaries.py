@@ -96,11 +96,11 @@ def reconcile_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check the summaries against the source rows they came from.
 
     The categorized payments feed the source totals and both shared
-    aggregates, so they are checkpointed (written once to the shared
-    checkpoint folder) instead of being recomputed for each.
+    aggregates, so the columns that these need are checkpointed (written once
+    to the shared checkpoint folder) instead of being recomputed for each.
     """
     scratch_dir(spark)
-    source = summary_input(spark, tables_dir).checkpoint(eager=True)
+    source = summary_input(spark, tables_dir).select(*summaries.SUMMARY_COLUMNS).checkpoint(eager=True)
     return summaries.reconcile_totals(source, summaries.summary_tables(source))
 
 
