@@ -38,13 +38,13 @@ def piece_places(max_edits: int) -> list[tuple[int, int, int]]:
     ]
 
 
-def _signature(key: Column, length: Column, piece: int, shift: int, pieces: int) -> Column:
-    """Hash of one piece of a key of ``length`` characters, read from ``key`` at the piece's place plus ``shift``."""
+def _signature(key: Column, house: Column, length: Column, piece: int, shift: int, pieces: int) -> Column:
+    """Hash of one piece of a key of ``length`` characters, read from ``key`` at the piece's place plus ``shift``, and its ``house`` number."""
     start = F.floor(length * piece / pieces).cast("int")
     size = F.floor(length * (piece + 1) / pieces).cast("int") - start
     at = start + shift
     whole = (length > 0) & (at >= 0) & (at + size <= F.length(key))
-    return F.when(whole, F.xxhash64(house_number(key), length, F.lit(piece), F.substring(key, at + 1, size)))
+    return F.when(whole, F.xxhash64(house, length, F.lit(piece), F.substring(key, at + 1, size)))
 
 
 def nearest_spellings(unmatched: DataFrame, located: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
@@ -57,12 +57,12 @@ def nearest_spellings(unmatched: DataFrame, located: DataFrame, max_edits: int =
     that distance. Keys without a candidate have no row.
     """
     pieces = max_edits + 1
-    right = located.select(F.col(KEY).alias("suggested_key")).dropna().distinct()
+    right = located.select(F.col(KEY).alias("suggested_key")).dropna().distinct().withColumn("house", house_number(F.col("suggested_key")))
     key = F.col("suggested_key")
-    right = right.select("suggested_key", F.explode(F.array(*[_signature(key, F.length(key), i, 0, pieces) for i in range(pieces)])).alias("sign"))
+    right = right.select("suggested_key", F.explode(F.array(*[_signature(key, F.col("house"), F.length(key), i, 0, pieces) for i in range(pieces)])).alias("sign"))
     key = F.col(KEY)
-    signs = [_signature(key, F.length(key) - longer, i, shift, pieces) for longer, i, shift in piece_places(max_edits)]
-    left = unmatched.select(KEY).dropna().distinct().select(KEY, F.explode(F.array_compact(F.array(*signs))).alias("sign"))
+    signs = [_signature(key, F.col("house"), F.length(key) - longer, i, shift, pieces) for longer, i, shift in piece_places(max_edits)]
+    left = unmatched.select(KEY).dropna().distinct().withColumn("house", house_number(key)).select(KEY, F.explode(F.array_compact(F.array(*signs))).alias("sign"))
     near = (
         left.join(right, "sign")
         .withColumn("edit_distance", F.levenshtein(KEY, "suggested_key", max_edits))
