@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from furrow.functions.text import match_name, pad_code
+from furrow.functions.text import pad_code
 from furrow.operators import boundary_match, enrich, neighbours, panel_regression
 from furrow.operators.summaries import money_sum, tract_amounts
 from furrow.plans.payments import enriched_payments, ingested_payments, resolved_lookup
@@ -35,7 +35,7 @@ def tract_year_panel(spark: SparkSession, tables_dir: str, out_dir: str | None =
     # One row per tract, year and payee first, so that payees are counted without a wide shuffle.
     paid = (
         enriched_payments(spark, tables_dir)
-        .groupBy("census_tract", F.year("payment_date").alias("panel_year"), match_name("formatted_payee_name").alias("payee"))
+        .groupBy("census_tract", F.year("payment_date").alias("panel_year"), F.upper("formatted_payee_name").alias("payee"))
         .agg(F.count("*").alias("n"), money_sum().alias("total"))
         .groupBy(*cell)
         .agg(F.sum("n").alias("payment_count"), F.count("payee").alias("payee_count"), F.sum("total").alias("total"))
