@@ -210,20 +210,32 @@ def _count_followers(sent, end: int):
 
 
 def _fit_tokens(contexts: np.ndarray, pairs: np.ndarray):
-    """The vector of each token; its counts arrive as one row."""
+    """The vector of each token; its counts arrive as one row.
+
+    Most tokens were seen once. Their vectors depend on their class and the
+    class before them alone, so each task fits one for every such pair.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         usual = pairs / np.maximum(pairs.sum(axis=0), 1)
+        once = np.concatenate([
+            train_tokens(np.eye(CLASSES), np.tile(usual[:, c], (CLASSES, 1)), contexts) for c in range(OWN_CLASSES, CLASSES)
+        ])
         for batch in batches:
             words = batch.column(0).to_pylist()
-            seen = np.zeros((len(words), CLASSES))
             lists = batch.column(1)
             at = np.repeat(np.arange(len(words)), lists.value_lengths().to_numpy())
             entries = lists.flatten()
-            seen[at, entries.field("before").to_numpy()] = entries.field("times").to_numpy()
+            before, times = entries.field("before").to_numpy(), entries.field("times").to_numpy()
             classes = np.array([shared_class(w) for w in words], int)
-            expected = usual.T[classes] * seen.sum(axis=1, keepdims=True)
-            vectors = train_tokens(seen, expected, contexts).astype(np.float32)
+            often = np.bincount(at, times, len(words)) > 1
+            vectors = np.empty((len(words), VECTOR_SIZE), np.float32)
+            single = ~often[at]
+            vectors[at[single]] = once[(classes[at[single]] - OWN_CLASSES) * CLASSES + before[single]]
+            seen = np.zeros((int(often.sum()), CLASSES))
+            seen[(np.cumsum(often) - 1)[at[~single]], before[~single]] = times[~single]
+            expected = usual.T[classes[often]] * seen.sum(axis=1, keepdims=True)
+            vectors[often] = train_tokens(seen, expected, contexts)
             column = pa.ListArray.from_arrays(np.arange(len(words) + 1, dtype=np.int32) * VECTOR_SIZE, pa.array(vectors.ravel()))
             yield pa.RecordBatch.from_arrays([batch.column(0), column], ["token", "vector"])
 
@@ -283,8 +295,7 @@ def _count_triples(sent, end: int):
         for batch in batches:
             for text in batch.column(0):
                 _, classes = vocabulary.look_up(tokens(text.as_py()))
-                seen, n = np.unique(_contexts(classes, end) * CLASSES + classes, return_counts=True)
-                counts[seen] += n
+                np.add.at(counts, _contexts(classes, end) * CLASSES + classes, 1)
         at = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(at.astype(np.int32)), pa.array(counts[at])], ["triple", "n"])
 
