@@ -25,15 +25,16 @@ def _folder(spark: SparkSession, out_dir: str | None, label: str) -> str:
 def store_summary_bundle(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the nine named summary tables, check they add back to the source, and store them as one bundle.
 
-    The categorized payments are computed once and stored; the shared yearly
+    The categorized payments are computed once and stored, in the columns that
+    the summaries need; the shared yearly
     aggregate and the per-tract measures are computed once from that table
     and stored; the nine tables derive from those two small tables. Returns
     the bundle's manifest (table name, path, rows) read back from storage.
     """
     folder = _folder(spark, out_dir, "summary-bundle")
     work = f"{folder}/_work"
-    source = storage.store_stage(payments.categorized_payments(spark, tables_dir), f"{work}/categorized")
-    source = summaries.analysis_fields(source)
+    categorized = summaries.analysis_fields(payments.categorized_payments(spark, tables_dir))
+    source = storage.store_stage(categorized.select(*summaries.SUMMARY_COLUMNS), f"{work}/categorized")
     cube = storage.store_stage(summaries.summary_cube(source), f"{work}/summary_cube")
     tracts = storage.store_stage(summaries.tract_measures(source), f"{work}/tract_measures")
     tables = summaries.summary_tables(None, cube=cube, tracts=tracts)
