@@ -122,21 +122,27 @@ AUDIT_NULL_TOKENS = {
     "reconcile_totals": "NA",
 }
 
+# All that these audits read of a payment.
+AUDITED_COLUMNS = (
+    enrich.KEY, "geocode_status", "census_tract", "is_po_box", "payee_type", "payee_type_detail", "formatted_payee_name",
+    "rule_overlap_count", "flag_manual_override", "payment_date", "accounting_program_description", "state_abbreviation", "amount",
+)
+
 
 def export_audits(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the bounded audit tables as single CSV files with a header.
 
-    The categorized payments are computed once and stored; all four audits
-    derive from that stored table, so the cleaning, lookup join and rules
-    run once for the whole export. The payee audit writes nulls as empty
+    The categorized payments are computed once and stored, in the columns that
+    the audits need; all four derive from that stored table, so the cleaning,
+    lookup join and rules run once for the whole export. The payee audit writes nulls as empty
     fields, the others as ``NA``. Returns one row per file: name, path and
     data rows read back from the CSV.
     """
     folder = _folder(spark, out_dir, "audits")
-    categorized = storage.store_stage(payments.categorized_payments(spark, tables_dir), f"{folder}/_work/categorized")
+    categorized = storage.store_stage(payments.categorized_payments(spark, tables_dir).select(*AUDITED_COLUMNS), f"{folder}/_work/categorized")
     source = summaries.analysis_fields(categorized)
     tables = {
-        "geocode_audit": enrich.geocode_audit(categorized, payments.lookup_table(spark, tables_dir)),
+        "geocode_audit": enrich.geocode_audit(categorized, payments.lookup_table(spark, tables_dir, categorized)),
         "payee_audit": audits.payee_audit(categorized),
         "coverage_audit": summaries.coverage_audit(source),
         "reconcile_totals": summaries.reconcile_totals(source, summaries.summary_tables(source)),
