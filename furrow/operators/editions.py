@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from furrow.functions.text import clean_text
-from furrow.operators.ingest import RAW_PAYMENT_COLUMNS, type_payments
+from furrow.functions.text import clean_text, match_name, parse_amount
+from furrow.operators.ingest import RAW_PAYMENT_COLUMNS, payment_day
 from furrow.operators.summaries import MISSING_STATE, money_sum
 
 GROUP = ["payment_year", "state_abbreviation"]
@@ -20,21 +20,32 @@ def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     that the old edition has three times and the new one once is removed twice.
     """
     def rows(edition: DataFrame, sign: int) -> DataFrame:
-        return edition.select(*[clean_text(c).alias(c) for c in RAW_PAYMENT_COLUMNS], F.lit(sign).alias(COPIES))
+        # One function over all cells: code written out for each would be too long for the JVM to compile.
+        cells = F.transform(F.array(*[F.col(c).cast("string") for c in RAW_PAYMENT_COLUMNS]), clean_text)
+        return edition.select(cells.alias("cells"), F.lit(sign).alias(COPIES))
 
     both = rows(old, -1).union(rows(new, 1))
-    return both.groupBy(*RAW_PAYMENT_COLUMNS).agg(F.sum(COPIES).alias(COPIES)).where(F.col(COPIES) != 0)
+    changed = both.groupBy("cells").agg(F.sum(COPIES).alias(COPIES)).where(F.col(COPIES) != 0)
+    return changed.select(*[F.col("cells")[i].alias(c) for i, c in enumerate(RAW_PAYMENT_COLUMNS)], COPIES)
 
 
-def _grouped(raw: DataFrame) -> DataFrame:
-    return type_payments(raw).withColumns({
-        "payment_year": F.year("payment_date"), "state_abbreviation": F.coalesce("state_abbreviation", F.lit(MISSING_STATE)),
-    })
+def _totals(raw: DataFrame, *by: str) -> DataFrame:
+    """Payment rows and dollars per payment year, mailing state and the columns ``by``.
+
+    Rows are added up by their date and state as written first, so that each
+    spelling is read once and not in every row.
+    """
+    amounts = raw.withColumn("amount", parse_amount("disbursement_amount"))
+    spelled = amounts.groupBy("payment_date", "state_abbreviation", *by).agg(F.count("*").alias("payment_count"), money_sum().alias("total_amount"))
+    state = F.coalesce(match_name("state_abbreviation"), F.lit(MISSING_STATE))
+    return spelled.groupBy(F.year(payment_day(raw)).alias("payment_year"), state.alias("state_abbreviation"), *by).agg(
+        F.sum("payment_count").alias("payment_count"), F.sum("total_amount").cast("decimal(38,2)").alias("total_amount")
+    )
 
 
 def state_totals(raw: DataFrame) -> DataFrame:
     """Payment rows and dollars, exact to the cent, per payment year and mailing state."""
-    return _grouped(raw).groupBy(*GROUP).agg(F.count("*").alias("payment_count"), money_sum().alias("total_amount"))
+    return _totals(raw)
 
 
 def update_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
@@ -46,11 +57,10 @@ def update_totals(totals: DataFrame, changes: DataFrame) -> DataFrame:
     """
     old = totals.select(*GROUP, F.col("payment_count").alias("old_count"), F.col("total_amount").alias("old_amount"))
     copies = F.col(COPIES)
-    sign, n = F.signum(copies).cast("int"), F.abs(copies)
-    moved = _grouped(changes).groupBy(*GROUP, sign.alias("sign"), n.alias("n")).agg(F.count("*").alias("rows"), money_sum().alias("dollars"))
-    moved = moved.select(
-        *GROUP, F.when(F.col("sign") < 0, F.col("rows") * F.col("n")).alias("rows_removed"), F.when(F.col("sign") > 0, F.col("rows") * F.col("n")).alias("rows_added"),
-        (F.col("dollars") * (F.col("sign") * F.col("n")).cast("decimal(20,0)")).cast("decimal(38,2)").alias("moved_amount"),
+    rows = F.col("payment_count") * F.abs(copies)
+    moved = _totals(changes, COPIES).select(
+        *GROUP, F.when(copies < 0, rows).alias("rows_removed"), F.when(copies > 0, rows).alias("rows_added"),
+        (F.col("total_amount") * copies.cast("decimal(20,0)")).cast("decimal(38,2)").alias("moved_amount"),
     )
     names = ["old_count", "old_amount", "rows_removed", "rows_added", "moved_amount"]
     both = old.unionByName(moved, allowMissingColumns=True).groupBy(*GROUP).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in names])

@@ -7,7 +7,9 @@ from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
+from furrow.operators import editions
 from furrow.operators.checks import DataCheckError
 from furrow.operators.ingest import RAW_PAYMENT_COLUMNS
 from furrow.plans.editions import take_in_edition
@@ -57,3 +59,14 @@ def test_stored_totals_of_another_edition_are_refused(spark, scratch):
     take_in_edition(one, one, scratch)
     with pytest.raises(DataCheckError, match="updated state totals"):
         take_in_edition(two, two, f"{scratch}/again", totals_path=f"{scratch}/state_totals")
+
+
+def test_the_comparison_of_editions_is_compiled(spark):
+    rows = spark.range(1).select(*[F.col("id").cast("string").alias(c) for c in RAW_PAYMENT_COLUMNS])
+    spark.conf.set("spark.sql.adaptive.enabled", False)  # an adaptive plan has no code before it runs
+    try:
+        stages = editions.changed_rows(rows, rows)._jdf.queryExecution().debug().codegenToSeq()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())]
+    assert sizes and max(sizes) < 8000  # bytes of a method beyond which the JVM only interprets it
