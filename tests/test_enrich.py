@@ -133,3 +133,8 @@ def test_usable_replies_start_with_text_other_than_markup(spark):
     bodies = {"a": True, "  \n a <": True, "<html>": False, "\n <html>": False, " 　\n": False, "": False, None: False}
     replies = spark.createDataFrame([(200, b, ok) for b, ok in bodies.items()], "http_status int, body string, ok boolean")
     assert replies.where(enrich.successful_replies(replies).eqNullSafe(F.col("ok"))).count() == len(bodies)
+
+
+def test_each_reply_line_is_read_once(spark):
+    latest = enrich.latest_answers(enrich.reply_parse(replies(spark)), "payments")
+    assert latest._jdf.queryExecution().optimizedPlan().toString().count("from_csv") == 1
